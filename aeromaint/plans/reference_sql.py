@@ -363,3 +363,15 @@ SELECT top.label AS majority_label, CAST(total.n AS BIGINT) AS n_rows,
        top.n / total.n AS accuracy, top.n / total.n AS weighted_recall,
        (top.n / total.n) * (top.n / total.n) AS weighted_precision
 FROM top, total"""
+
+EXPORTED_MATRIX = "WITH " + _MATRIX + " SELECT FH, FC, DM, SensorAVG, label FROM matrix"
+
+TYPED_EXPORT = "WITH " + _MATRIX + """
+SELECT FH, CAST(FC AS INTEGER) AS FC, CAST(DM AS INTEGER) AS DM, SensorAVG, label FROM matrix"""
+
+SOURCE_COUNTS = """
+SELECT 'aircraftutilization' AS source, count(*) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT aircraftid, timeid FROM aircraftutilization)) AS n_keys
+FROM aircraftutilization
+UNION ALL
+SELECT 'maintenanceevents', count(*), count(DISTINCT maintenanceid) FROM maintenanceevents"""
