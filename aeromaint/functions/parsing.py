@@ -34,9 +34,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space stripped from both ends of a value before it is read.
+WHITE_SPACE = " \t\n\r\f\v"
+
+
 def trim_space(c: Column | str) -> Column:
-    """Strip leading and trailing white space of any kind (not only blanks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Strip leading and trailing white space (blank, tab, line breaks, feeds)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def two_digit_year(yy: Column) -> Column:
@@ -68,9 +72,7 @@ def day_from_filename(name: Column | str) -> Column:
     """Scheduled day of a flight: characters 0 to 5 of its file name as ddmmyy."""
     name = _col(name)
     ok = name.rlike(_NAME_DAY_PATTERN)
-    dd = F.regexp_extract(name, _NAME_DAY_PATTERN, 1)
-    mm = F.regexp_extract(name, _NAME_DAY_PATTERN, 2)
-    yy = F.regexp_extract(name, _NAME_DAY_PATTERN, 3)
+    dd, mm, yy = (F.substring(name, i, 2) for i in (1, 3, 5))
     return F.when(ok, _safe_date(two_digit_year(yy), mm, dd))
 
 
@@ -98,7 +100,8 @@ def parse_reading_time(text: Column | str) -> Column:
     """
     head = F.substring(_col(text), 1, 19)
     ok = head.rlike(_TIMESTAMP_PATTERN)
-    parts = [F.regexp_extract(head, _TIMESTAMP_PATTERN, i).cast("int") for i in range(1, 7)]
+    spans = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
+    parts = [F.substring(head, pos, n).cast("int") for pos, n in spans]
     return F.when(ok, F.try_make_timestamp_ntz(*parts))
 
 

@@ -29,8 +29,13 @@ LINE_COLUMNS = ["file_name", "line_no", "line", "landed_at"]
 
 
 def dedupe_sensor_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); exact copies collapse to one."""
-    return lines.select(*LINE_COLUMNS).dropDuplicates(["file_name", "line_no"])
+    """One row per (file_name, line_no); exact copies collapse to one.
+
+    Rows that share (file_name, line_no) are exact copies, so grouping on all
+    four columns is the same as keeping one row per line, and it keeps the
+    aggregation a hash aggregation with a map-side partial step.
+    """
+    return lines.select(*LINE_COLUMNS).distinct()
 
 
 def _headers(deduped: DataFrame) -> DataFrame:
@@ -87,8 +92,10 @@ def flight_profile(lines: DataFrame) -> DataFrame:
     value = P.usable_value("value_text")
     reading_time = P.parse_reading_time("date_text")
     first_line_order = F.when(body & (F.col("line") != ""), F.col("line_no"))
+    # min_by over a date keeps every aggregation buffer fixed-width, so the
+    # per-file step is a hash aggregation with a map-side partial step.
     per_file = bound.groupBy("file_name").agg(
-        F.min_by(F.col("date_text"), first_line_order).alias("first_date_text"),
+        F.min_by(P.parse_reading_day("date_text"), first_line_order).alias("first_day"),
         F.count(F.when(body, value)).alias("n_values"),
         F.sum(F.when(body, value)).alias("sum_values"),
         F.min(F.when(body, reading_time)).alias("earliest_reading"),
@@ -99,7 +106,7 @@ def flight_profile(lines: DataFrame) -> DataFrame:
         "file_name",
         P.aircraft_from_filename("file_name").alias(S.AIRCRAFT),
         P.day_from_filename("file_name").alias("name_day"),
-        P.parse_reading_day("first_date_text").alias("first_day"),
+        "first_day",
         "n_values",
         "sum_values",
         (F.col("sum_values") / F.col("n_values")).alias("flight_avg"),
