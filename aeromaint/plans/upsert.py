@@ -37,13 +37,6 @@ from aeromaint.sources import tables as T
 from aeromaint.sources import workspace as W
 
 
-def _day_range(col: str, day: datetime.date):
-    """``col`` falls on ``day``, written as a range so the scan can prune."""
-    start = datetime.datetime.combine(day, datetime.time())
-    end = start + datetime.timedelta(days=1)
-    return (F.col(col) >= F.lit(start)) & (F.col(col) < F.lit(end))
-
-
 def batch_days(lines: DataFrame, util: DataFrame, log: DataFrame) -> list[datetime.date]:
     """All batch days present in the input, in order (one per calendar day)."""
     days = (
@@ -107,22 +100,36 @@ class MatrixStore:
             )
         return self.spark.read.parquet(self._version(done[-1][0]))
 
-    def _append(self, name: str, df: DataFrame, n: int) -> DataFrame:
-        path = f"{self._store(name)}/batch={n:06d}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+    def _append(self, name: str, df: DataFrame, batch: F.Column, numbers: list[int]) -> DataFrame:
+        """Write ``df`` into one store partition per batch, replacing only those."""
+        (
+            df.withColumn("batch", batch)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(self._store(name))
+        )
+        return self._read_store(name).where(F.col("batch").isin(numbers)).drop("batch")
 
     def _read_store(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._store(name))
 
-    def merge(self, n: int, day: datetime.date, lines: DataFrame, util: DataFrame,
+    def merge(self, batches: list[tuple[int, datetime.date]], lines: DataFrame, util: DataFrame,
               log: DataFrame, horizon_days: int = S.HORIZON_DAYS) -> None:
-        """Merge batch number ``n`` (for ``day``) unless it is already merged."""
-        if any(m == n for m, _ in self.merged()):
-            return
-        flights = self._append("flights", SN.flight_summary(lines), n)
-        util_b = self._append("utilization", U.coerce_utilization(util), n)
-        events = self._append("events", M.unscheduled_events(log), n)
+        """Merge consecutive batches (number, day) in one step.
+
+        The inputs hold the rows of exactly those batch days.  Every batch
+        keeps its own store partition and its own marker, so merging a
+        backlog in steps of any size leaves the same stores and table.
+        """
+        numbers = [n for n, _ in batches]
+        by_day = F.create_map(*[x for n, d in batches for x in (F.lit(d), F.lit(n))])
+        flights = self._append(
+            "flights",
+            SN.flight_profile(lines).select(*SN.FLIGHT_COLUMNS, F.to_date("landed_at").alias("_d")),
+            by_day[F.col("_d")], numbers)
+        util_b = self._append("utilization", U.coerce_utilization(util), by_day[F.col(S.DAY)], numbers)
+        events = self._append("events", M.unscheduled_events(log), by_day[F.col("event_day")], numbers)
 
         touched = (
             SN.dated_flights(flights).select(S.AIRCRAFT, S.DAY)
@@ -135,7 +142,7 @@ class MatrixStore:
             )
             .distinct()
         )
-        all_flights = self._read_store("flights").drop("batch").dropDuplicates(["file_name"])
+        all_flights = self._read_store("flights").drop("batch", "_d").dropDuplicates(["file_name"])
         all_util = self._read_store("utilization").drop("batch")
         all_events = self._read_store("events").drop("batch")
 
@@ -151,34 +158,51 @@ class MatrixStore:
         table = previous.join(touched, S.KEYS, "left_anti").unionByName(
             fresh.select(*MX.MATRIX_COLUMNS)
         )
-        table.write.mode("overwrite").parquet(self._version(n))
-        self._mark(n, day)
+        table.write.mode("overwrite").parquet(self._version(numbers[-1]))
+        for n, day in batches:
+            self._mark(n, day)
+
+
+def _days_between(col: str, first: datetime.date, last: datetime.date):
+    start = datetime.datetime.combine(first, datetime.time())
+    end = datetime.datetime.combine(last, datetime.time()) + datetime.timedelta(days=1)
+    return (F.col(col) >= F.lit(start)) & (F.col(col) < F.lit(end))
 
 
 def upsert_batches(spark: SparkSession, lines: DataFrame, util: DataFrame, log: DataFrame,
-                   root: str, horizon_days: int = S.HORIZON_DAYS) -> DataFrame:
+                   root: str, horizon_days: int = S.HORIZON_DAYS, catch_up: int = 1) -> DataFrame:
     """Merge every batch day of the input into the store at ``root``, in order,
-    resuming after the last merged batch; returns the table after the last."""
+    resuming after the last merged batch; returns the table after the last.
+
+    ``catch_up`` is how many pending batches one merge may take when a
+    backlog is waiting; 1 merges them one at a time.
+    """
     store = MatrixStore(spark, root)
     days = batch_days(lines, util, log)
     done = {d for _, d in store.merged()}
-    for n, day in enumerate(days):
-        if day in done:
-            continue
+    pending = [(n, d) for n, d in enumerate(days) if d not in done]
+    for i in range(0, len(pending), max(catch_up, 1)):
+        group = pending[i:i + max(catch_up, 1)]
+        first, last = group[0][1], group[-1][1]
+        wanted = [d for _, d in group]
         store.merge(
-            n,
-            day,
-            lines.where(_day_range("landed_at", day)),
-            util.where(F.col("timeid") == F.lit(day)),
-            log.where(_day_range("starttime", day)),
+            group,
+            lines.where(_days_between("landed_at", first, last)
+                        & F.to_date("landed_at").isin(wanted)),
+            util.where(F.col("timeid").isin(wanted)),
+            log.where(_days_between("starttime", first, last) & F.to_date("starttime").isin(wanted)),
             horizon_days,
         )
     return store.current()
 
 
+# A backlog is merged a month of daily batches at a time.
+BACKLOG_STEP = 31
+
+
 def upsert_matrix(spark: SparkSession, folder: str) -> DataFrame:
     root = W.job_folder(spark, "upsert") + "/" + os.path.basename(folder.rstrip("/"))
     return upsert_batches(
         spark, T.sensor_lines(spark, folder), T.utilization(spark, folder),
-        T.maintenance_log(spark, folder), root,
+        T.maintenance_log(spark, folder), root, catch_up=BACKLOG_STEP,
     )
