@@ -84,3 +84,12 @@ def assert_same(df, con, sql: str) -> None:
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert _same(g, w), f"\nspark:  {g}\nduckdb: {w}"
+
+
+def assert_frames_close(a, b) -> None:
+    """Two DataFrames hold the same rows, doubles equal to 1e-9."""
+    cols_a, rows_a = spark_rows(a)
+    cols_b, rows_b = spark_rows(b.select(*cols_a))
+    assert len(rows_a) == len(rows_b), f"row count {len(rows_a)} != {len(rows_b)}"
+    for x, y in zip(rows_a, rows_b):
+        assert _same(x, y), f"\n{x}\n{y}"
