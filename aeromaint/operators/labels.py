@@ -125,6 +125,14 @@ def maintenance_fanout(keys: DataFrame, events: DataFrame, horizon_days: int = S
     )
 
 
+def any_event_in_horizon(fanout: DataFrame) -> DataFrame:
+    """Collapse ``maintenance_fanout`` to one labelled row per aircraft-day: the
+    largest flag decides, as ``label_horizon`` computes directly."""
+    return fanout.groupBy(S.AIRCRAFT, S.DAY).agg(F.max("flag").alias("flag")).select(
+        S.AIRCRAFT, S.DAY, label_name(F.col("flag") == 1).alias(S.LABEL)
+    )
+
+
 def incomplete_horizon(matrix: DataFrame, log_end, horizon_days: int = S.HORIZON_DAYS) -> DataFrame:
     """Matrix rows whose horizon reaches past ``log_end``, the last day of the log."""
     end = F.lit(log_end).cast("date")

@@ -59,3 +59,20 @@ def jdbc_source(url: str, table: str, *, user: str | None = None, password: str
     if driver is not None:
         options["driver"] = driver
     return Source("jdbc", options, partition_column, lower_bound, upper_bound, num_partitions)
+
+
+UTILIZATION_COLUMNS = ["aircraftid", "timeid", "flighthours", "flightcycles", "delayedminutes"]
+MAINTENANCE_COLUMNS = ["maintenanceid", "aircraftregistration", "starttime", "subsystem", "kind"]
+
+
+def read_utilization(spark: SparkSession, source: Source) -> DataFrame:
+    """The warehouse utilization table, narrowed to the columns the features use;
+    the column list reaches the database's SELECT."""
+    return read_source(spark, source).select(*UTILIZATION_COLUMNS)
+
+
+def read_maintenance_log(spark: SparkSession, source: Source) -> DataFrame:
+    """The maintenance log, narrowed to the columns the label uses.  Filters
+    applied downstream, such as the target subsystem and kinds, are pushed into
+    the database's WHERE clause by Spark."""
+    return read_source(spark, source).select(*MAINTENANCE_COLUMNS)

@@ -24,10 +24,7 @@ def test_label_equals_largest_fanout_flag(spark, data_root):
     lines, util, log = T.sensor_lines(spark, folder), T.utilization(spark, folder), T.maintenance_log(spark, folder)
     keys = MX.features(lines, util).select("aircraft_id", "day")
     events = M.unscheduled_events(log)
-    by_fanout = (
-        L.maintenance_fanout(keys, events).groupBy("aircraft_id", "day").agg(F.max("flag").alias("f"))
-        .select("aircraft_id", "day", L.label_name(F.col("f") == 1).alias("label"))
-    )
+    by_fanout = L.any_event_in_horizon(L.maintenance_fanout(keys, events))
     by_horizon = L.label_horizon(keys, events).select("aircraft_id", "day", "label")
     assert _sorted(by_fanout) == _sorted(by_horizon)
 
