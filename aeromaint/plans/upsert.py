@@ -55,6 +55,7 @@ class MatrixStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict = {}
 
     # layout
     def _store(self, name: str) -> str:
@@ -102,9 +103,10 @@ class MatrixStore:
 
     def _append(self, name: str, df: DataFrame, batch: F.Column, numbers: list[int]) -> DataFrame:
         """Write ``df`` into one store partition per batch, replacing only those."""
+        rows = df.withColumn("batch", batch.cast("int"))
+        self._schemas[name] = rows.schema
         (
-            df.withColumn("batch", batch)
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch")
             .parquet(self._store(name))
@@ -112,7 +114,15 @@ class MatrixStore:
         return self._read_store(name).where(F.col("batch").isin(numbers)).drop("batch")
 
     def _read_store(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._store(name))
+        """The whole store; an empty one when no batch has written rows yet."""
+        fs, jvm = self._fs()
+        path = jvm.org.apache.hadoop.fs.Path(self._store(name))
+        has_rows = fs.exists(path) and any(
+            st.getPath().getName().startswith("batch=") for st in fs.listStatus(path)
+        )
+        if has_rows:
+            return self.spark.read.parquet(self._store(name))
+        return self.spark.createDataFrame([], self._schemas[name])
 
     def merge(self, batches: list[tuple[int, datetime.date]], lines: DataFrame, util: DataFrame,
               log: DataFrame, horizon_days: int = S.HORIZON_DAYS) -> None:
