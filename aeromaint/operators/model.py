@@ -372,3 +372,12 @@ def tree_rules(spark, model: PipelineModel, model_path: str) -> DataFrame:
         F.col("impurity"),
         F.col("gain"),
     )
+
+
+def feature_importance(model: PipelineModel) -> DataFrame:
+    """The fitted tree's importance of each feature, in model order; sums to 1
+    unless the tree is a single leaf."""
+    tree = tree_of(model)
+    weights = tree.featureImportances.toArray().tolist()
+    rows = [(i, name, float(w)) for i, (name, w) in enumerate(zip(S.FEATURES, weights))]
+    return model_session().createDataFrame(rows, "position int, feature string, importance double")

@@ -289,3 +289,16 @@ def sensor_quantiles_by_aircraft(readings: DataFrame) -> DataFrame:
             F.col("q")[2].alias("p99"),
         )
     )
+
+
+def sensor_drift_by_month(flights: DataFrame) -> DataFrame:
+    """Per aircraft and calendar month of the first-line day: flights, and the
+    mean, spread and range of their flight means, to spot a drifting sensor."""
+    dated = dated_flights(flights)
+    return dated.groupBy(S.AIRCRAFT, F.trunc(S.DAY, "month").alias("month")).agg(
+        F.count("*").alias("n_flights"),
+        F.avg("flight_avg").alias("mean_flight_avg"),
+        F.stddev_samp("flight_avg").alias("sd_flight_avg"),
+        F.min("flight_avg").alias("min_flight_avg"),
+        F.max("flight_avg").alias("max_flight_avg"),
+    )

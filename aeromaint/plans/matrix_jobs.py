@@ -69,6 +69,10 @@ def approx_sensor_quantiles_by_aircraft(spark: SparkSession, folder: str) -> Dat
     return SN.sensor_quantiles_by_aircraft(sensor_readings(spark, folder))
 
 
+def sensor_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return SN.sensor_drift_by_month(flight_summary(spark, folder))
+
+
 # -- utilization --------------------------------------------------------------
 
 def coerce_utilization(spark: SparkSession, folder: str) -> DataFrame:

@@ -165,6 +165,10 @@ def save_and_reload_model(spark: SparkSession, folder: str) -> DataFrame:
     return after.withColumn("same", F.col("verdict_saved") == F.col("verdict_loaded"))
 
 
+def model_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    return MD.feature_importance(training_run(spark, folder).model)
+
+
 def tree_rules(spark: SparkSession, folder: str) -> DataFrame:
     run = training_run(spark, folder)
     return MD.tree_rules(spark, run.model, run.model_path)

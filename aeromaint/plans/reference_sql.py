@@ -375,3 +375,10 @@ SELECT 'aircraftutilization' AS source, count(*) AS n_rows,
 FROM aircraftutilization
 UNION ALL
 SELECT 'maintenanceevents', count(*), count(DISTINCT maintenanceid) FROM maintenanceevents"""
+
+SENSOR_DRIFT_BY_MONTH = "WITH " + _FLIGHTS + """
+SELECT aircraft_id, CAST(date_trunc('month', first_day) AS DATE) AS month, count(*) AS n_flights,
+       avg(flight_avg) AS mean_flight_avg, stddev_samp(flight_avg) AS sd_flight_avg,
+       min(flight_avg) AS min_flight_avg, max(flight_avg) AS max_flight_avg
+FROM flights WHERE first_day IS NOT NULL AND flight_avg IS NOT NULL
+GROUP BY 1, 2"""

@@ -58,3 +58,10 @@ def test_request_jobs_read_only_requested_files(spark, data_root):
     assert pruned < total
     flights = SJ.sensor_readings_for_requests(spark, folder)
     assert flights.count() <= pruned
+
+
+def test_shuffle_width_follows_input_size():
+    from aeromaint.sources import session as SS
+
+    assert SS.shuffle_partitions_for(10 * SS.MiB) == 200
+    assert SS.shuffle_partitions_for(100 * 1024**4) == 409600

@@ -19,6 +19,7 @@ CASES = {
     "sensor_file_catalog": (MJ.sensor_file_catalog, R.SENSOR_FILE_CATALOG),
     "flight_day_mismatches": (MJ.flight_day_mismatches, R.FLIGHT_DAY_MISMATCHES),
     "sensor_landing_lag": (MJ.sensor_landing_lag, R.SENSOR_LANDING_LAG),
+    "sensor_drift_by_month": (MJ.sensor_drift_by_month, R.SENSOR_DRIFT_BY_MONTH),
     "approx_flights_per_aircraft": (MJ.approx_flights_per_aircraft, R.FLIGHTS_PER_AIRCRAFT),
     "coerce_utilization": (MJ.coerce_utilization, R.COERCED_UTILIZATION),
     "daily_kpis": (MJ.daily_kpis, R.DAILY_KPIS),
