@@ -38,11 +38,15 @@ def dedupe_sensor_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_COLUMNS).distinct()
 
 
-def _headers(deduped: DataFrame) -> DataFrame:
-    return deduped.where(F.col("line_no") == 0).select(
-        "file_name",
-        F.col("line").alias("header"),
-        F.split(F.col("line"), S.SENSOR_SEPARATOR, -1).alias("header_fields"),
+def _headers(lines: DataFrame) -> DataFrame:
+    """One header per file.  The filter on line 0 reaches the Parquet reader,
+    and only the name and text columns are read; copies are identical, so a
+    distinct on (file_name, line) leaves one row per file."""
+    return (
+        lines.where(F.col("line_no") == 0)
+        .select("file_name", F.col("line").alias("header"))
+        .distinct()
+        .withColumn("header_fields", F.split(F.col("header"), S.SENSOR_SEPARATOR, -1))
     )
 
 
