@@ -70,6 +70,12 @@ def flights_for_keys(lines: DataFrame, keys: DataFrame) -> DataFrame:
     return flights.join(wanted, [S.AIRCRAFT, "name_day"], "left_semi")
 
 
+def requested_kpis(util: DataFrame, keys: DataFrame) -> DataFrame:
+    """Daily KPI sums of the requested keys only: the utilization rows are cut
+    to those keys by a semi-join before they are summed."""
+    return U.daily_kpis(U.lookup_utilization(util, keys))
+
+
 def key_features(keys: DataFrame, kpis: DataFrame, name_day_flights: DataFrame) -> DataFrame:
     """KPI sums and name-day sensor mean for each (aircraft_id, day) key."""
     sensor = SN.daily_sensor_avg(name_day_flights, day_from="name_day").select(
@@ -96,7 +102,7 @@ def request_features(requests: DataFrame, lines: DataFrame, util: DataFrame) ->
     """Every request with its day, four features (null where missing) and status."""
     req = with_request_day(requests)
     keys = requested_keys(requests)
-    feats = key_features(keys, U.daily_kpis(util), flights_for_keys(lines, keys))
+    feats = key_features(keys, requested_kpis(util, keys), flights_for_keys(lines, keys))
     feats = feats.withColumnRenamed(S.AIRCRAFT, "aircraft")
     return req.join(feats, REQUEST_KEY, "left").withColumn("status", status_column())
 

@@ -32,7 +32,7 @@ def classify(requests: DataFrame, lines: DataFrame, util: DataFrame, model: Pipe
     """
     req = SC.with_request_day(requests)
     keys = SC.requested_keys(requests)
-    feats = SC.key_features(keys, U.daily_kpis(util), SC.flights_for_keys(lines, keys))
+    feats = SC.key_features(keys, SC.requested_kpis(util, keys), SC.flights_for_keys(lines, keys))
     complete = feats.where(
         F.col("FH").isNotNull() & F.col("FC").isNotNull() & F.col("DM").isNotNull()
         & F.col("SensorAVG").isNotNull()

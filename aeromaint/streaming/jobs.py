@@ -10,7 +10,7 @@ folders the caller names.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromaint import schema as S
@@ -96,11 +96,13 @@ def daily_sensor_avg_stream(spark: SparkSession, lines: DataFrame, folder: str)
 def matrix_updates(sums: DataFrame, util: DataFrame, log: DataFrame) -> DataFrame:
     """Matrix rows of the days whose sensor sums changed; ``present`` is false
     for a day that has lost its last flight or lacks complete KPIs."""
-    sensor = FL.daily_average(sums)
-    rows = L.label_horizon(
-        MX.join_kpis_sensors(U.daily_kpis(util), sensor), M.unscheduled_events(log)
-    ).select(*MX.MATRIX_COLUMNS)
     keys = sums.select(*S.KEYS)
+    sensor = FL.daily_average(sums)
+    kpis = U.daily_kpis(U.lookup_utilization(util, keys))
+    events = M.unscheduled_events(log).join(
+        keys.select(S.AIRCRAFT).distinct(), S.AIRCRAFT, "left_semi"
+    )
+    rows = L.label_horizon(MX.join_kpis_sensors(kpis, sensor), events).select(*MX.MATRIX_COLUMNS)
     return keys.join(rows, S.KEYS, "left").withColumn("present", F.col(S.LABEL).isNotNull())
 
 
