@@ -31,11 +31,13 @@ LINE_COLUMNS = ["file_name", "line_no", "line", "landed_at"]
 def dedupe_sensor_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_name, line_no); exact copies collapse to one.
 
-    Rows that share (file_name, line_no) are exact copies, so grouping on all
-    four columns is the same as keeping one row per line, and it keeps the
-    aggregation a hash aggregation with a map-side partial step.
+    Rows that share (file_name, line_no) are exact copies, so grouping on the
+    name, number and text keeps one row per line.  The landing time rides
+    along as a ``min`` (the same value in every copy), which keeps the step a
+    hash aggregation with a map-side partial step, and which Catalyst drops
+    from the shuffle when a job does not use it.
     """
-    return lines.select(*LINE_COLUMNS).distinct()
+    return lines.groupBy("file_name", "line_no", "line").agg(F.min("landed_at").alias("landed_at"))
 
 
 def _headers(lines: DataFrame) -> DataFrame:
