@@ -6,7 +6,9 @@ handled is left to adaptive execution, given sizes that fit the data:
 * shuffles start wide (one partition per ``target_partition_bytes`` of
   input) and adaptive execution coalesces them to that advisory size;
 * skewed join partitions, such as the files or requests of a very busy
-  aircraft, are split when they exceed five times the median;
+  aircraft, are split when they exceed five times the median, also where
+  the split costs an extra shuffle before the aggregation that follows
+  (the per-file aggregation right after the header join is such a case);
 * scans read splits of ``target_partition_bytes``.
 """
 
@@ -33,6 +35,7 @@ def configure_for_scale(spark: SparkSession, input_bytes: int | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
     }
     if input_bytes is not None:
