@@ -231,6 +231,18 @@ def train_and_validate(matrix: DataFrame, seed: int = S.DEFAULT_SEED,
     return TrainedModel(model=model, split=split, validation=scored)
 
 
+def preview_validation(trained: TrainedModel, n: int = 5) -> DataFrame:
+    """The first ``n`` validation rows in key order with prediction, indexed
+    label and features: a top-k, not a full sort."""
+    return (
+        trained.validation.select(
+            *S.KEYS, "prediction", F.col(INDEXED_LABEL).alias("indexed_label"), feature_array()
+        )
+        .orderBy(*S.KEYS)
+        .limit(n)
+    )
+
+
 # -- evaluation -------------------------------------------------------------
 
 def confusion_counts(scored: DataFrame, labels: list[str] | None = None,

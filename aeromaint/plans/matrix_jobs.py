@@ -6,6 +6,9 @@ returns a lazy DataFrame.  Nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+import hashlib
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,11 @@ from aeromaint.operators import maintenance as M
 from aeromaint.operators import matrix as MX
 from aeromaint.operators import sensors as SN
 from aeromaint.operators import utilization as U
+from aeromaint.sources import matrix_csv as CSV
 from aeromaint.sources import tables as T
+from aeromaint.sources import workspace as W
+
+_log = logging.getLogger("aeromaint")
 
 
 # -- sensor files -----------------------------------------------------------
@@ -114,12 +121,36 @@ def join_kpis_sensors(spark: SparkSession, folder: str) -> DataFrame:
     return MX.features(T.sensor_lines(spark, folder), T.utilization(spark, folder))
 
 
-def build_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def matrix_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled matrix as a lazy plan over the source tables."""
     return MX.build_matrix(
         T.sensor_lines(spark, folder), T.utilization(spark, folder), T.maintenance_log(spark, folder)
     )
 
 
+def build_matrix(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Build the matrix, store it, export it and report its label counts.
+
+    The matrix is written once as a Parquet table under ``out_folder`` (by
+    default a folder of this application under the shared checkpoint
+    folder), the five-column CSV export is written beside it, and both
+    replace what an earlier or interrupted run left there.  The label counts
+    are logged.  Returns the stored table, so callers never recompute the
+    plan from the sensor lines.
+    """
+    out = (out_folder or W.job_folder(spark, f"matrix/{_tag(folder)}")).rstrip("/")
+    matrix_plan(spark, folder).write.mode("overwrite").parquet(f"{out}/table")
+    stored = spark.read.parquet(f"{out}/table")
+    CSV.write_matrix_csv(stored, f"{out}/export")
+    counts = {r[S.LABEL]: r["n"] for r in MX.class_counts(stored).collect()}
+    _log.info("matrix rows per label: %s", counts)
+    return stored
+
+
+def _tag(folder: str) -> str:
+    return hashlib.sha1(folder.encode()).hexdigest()[:12]
+
+
 def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return MX.coverage_gaps(daily_kpis(spark, folder), daily_sensor_avg(spark, folder))
 
@@ -148,34 +179,34 @@ def horizon_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 def incomplete_horizon_days(spark: SparkSession, folder: str) -> DataFrame:
     log = T.maintenance_log(spark, folder)
     log_end = log.agg(F.max(F.to_date("starttime")).alias("d")).first()["d"]
-    return L.incomplete_horizon(build_matrix(spark, folder), log_end)
+    return L.incomplete_horizon(matrix_plan(spark, folder), log_end)
 
 
 def class_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return MX.class_counts(build_matrix(spark, folder))
+    return MX.class_counts(matrix_plan(spark, folder))
 
 
 def label_balance_by_aircraft(spark: SparkSession, folder: str) -> DataFrame:
-    return MX.label_balance_by_aircraft(build_matrix(spark, folder))
+    return MX.label_balance_by_aircraft(matrix_plan(spark, folder))
 
 
 def label_balance_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return MX.label_balance_by_month(build_matrix(spark, folder))
+    return MX.label_balance_by_month(matrix_plan(spark, folder))
 
 
 def feature_stats_by_label(spark: SparkSession, folder: str) -> DataFrame:
-    return MX.feature_stats_by_label(build_matrix(spark, folder))
+    return MX.feature_stats_by_label(matrix_plan(spark, folder))
 
 
 def preview_matrix(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    return MX.preview_matrix(build_matrix(spark, folder), n)
+    return MX.preview_matrix(matrix_plan(spark, folder), n)
 
 
 def aircraft_activity(spark: SparkSession, folder: str) -> DataFrame:
     return MX.aircraft_activity(
-        flight_summary(spark, folder), daily_kpis(spark, folder), build_matrix(spark, folder)
+        flight_summary(spark, folder), daily_kpis(spark, folder), matrix_plan(spark, folder)
     )
 
 
 def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return MX.feature_quantiles(build_matrix(spark, folder))
+    return MX.feature_quantiles(matrix_plan(spark, folder))

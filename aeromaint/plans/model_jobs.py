@@ -13,6 +13,7 @@ saved once and reused by every job that scores with it.
 from __future__ import annotations
 
 import hashlib
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -26,6 +27,8 @@ from aeromaint.sources import matrix_csv as CSV
 from aeromaint.sources import models as MS
 from aeromaint.sources import workspace as W
 
+_log = logging.getLogger("aeromaint")
+
 
 @dataclass
 class TrainingRun:
@@ -45,7 +48,7 @@ def _folder_tag(folder: str) -> str:
 
 def checkpointed_matrix(spark: SparkSession, folder: str) -> DataFrame:
     W.checkpoint_root(spark)
-    return MJ.build_matrix(spark, folder).checkpoint(eager=True)
+    return MJ.matrix_plan(spark, folder).checkpoint(eager=True)
 
 
 def train(spark: SparkSession, matrix: DataFrame, model_path: str,
@@ -54,6 +57,8 @@ def train(spark: SparkSession, matrix: DataFrame, model_path: str,
     trained = MD.train_and_validate(matrix, seed)
     metrics = MD.validation_metrics(trained)
     MS.save_model(trained.model, model_path)
+    preview = MD.preview_validation(trained, 5).collect()
+    _log.info("validation predictions: %s", [r.asDict() for r in preview])
     return TrainingRun(trained.model, model_path, matrix, trained, metrics)
 
 
@@ -75,7 +80,7 @@ def saved_model(spark: SparkSession, folder: str, seed: int = S.DEFAULT_SEED) ->
 # -- registered jobs ------------------------------------------------------------
 
 def label_index(spark: SparkSession, folder: str) -> DataFrame:
-    return MD.label_index(MJ.build_matrix(spark, folder))
+    return MD.label_index(MJ.matrix_plan(spark, folder))
 
 
 def split_train_validation(spark: SparkSession, folder: str, seed: int = S.DEFAULT_SEED) -> DataFrame:
@@ -127,18 +132,11 @@ def model_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_predictions(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    scored = training_run(spark, folder).trained.validation
-    return (
-        scored.select(
-            *S.KEYS, "prediction", F.col(MD.INDEXED_LABEL).alias("indexed_label"), MD.feature_array()
-        )
-        .orderBy(*S.KEYS)
-        .limit(n)
-    )
+    return MD.preview_validation(training_run(spark, folder).trained, n)
 
 
 def majority_baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    matrix = MJ.build_matrix(spark, folder)
+    matrix = MJ.matrix_plan(spark, folder)
     return MD.majority_baseline(matrix)
 
 

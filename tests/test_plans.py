@@ -8,7 +8,7 @@ from aeromaint.plans import matrix_jobs as MJ
 from aeromaint.plans import scoring_jobs as SJ
 from aeromaint.sources import tables as T
 
-BATCH_JOBS = ["flight_summary", "build_matrix", "days_to_next_event", "sensor_file_catalog",
+BATCH_JOBS = ["flight_summary", "matrix_plan", "days_to_next_event", "sensor_file_catalog",
               "coverage_gaps", "aircraft_activity", "label_horizon"]
 
 
