@@ -37,6 +37,25 @@ def positive_days(events: DataFrame, horizon_days: int = S.HORIZON_DAYS) -> Data
     )
 
 
+def positive_keys(events: DataFrame, horizon_days: int = S.HORIZON_DAYS) -> DataFrame:
+    """Distinct aircraft-days made positive by some event: existence only, one
+    partial-then-final distinct keyed like the matrix."""
+    if horizon_days < 0:
+        raise ValueError("horizon_days must be at least 0")
+    window_days = F.sequence(F.date_sub("event_day", horizon_days), F.col("event_day"))
+    return events.select(S.AIRCRAFT, F.explode(window_days).alias(S.DAY)).distinct()
+
+
+def label_keys(keys: DataFrame, events: DataFrame, horizon_days: int = S.HORIZON_DAYS) -> DataFrame:
+    """Adds the label to every (aircraft_id, day) of ``keys``."""
+    pos = positive_keys(events, horizon_days).withColumn("_positive", F.lit(True))
+    return (
+        keys.join(pos, S.KEYS, "left")
+        .withColumn(S.LABEL, label_name(F.col("_positive").isNotNull()))
+        .drop("_positive")
+    )
+
+
 def label_horizon(keys: DataFrame, events: DataFrame, horizon_days: int = S.HORIZON_DAYS) -> DataFrame:
     """Label every (aircraft_id, day) of ``keys``; adds label and n_events."""
     pos = positive_days(events, horizon_days)

@@ -45,7 +45,7 @@ def build_matrix(
 ) -> DataFrame:
     """The labelled matrix: keys, FH, FC, DM, SensorAVG and label."""
     events = M.unscheduled_events(log)
-    labelled = L.label_horizon(features(lines, util), events, horizon_days)
+    labelled = L.label_keys(features(lines, util), events, horizon_days)
     return labelled.select(*MATRIX_COLUMNS)
 
 

@@ -163,7 +163,7 @@ class MatrixStore:
             .groupBy(S.AIRCRAFT, S.DAY)
             .agg(F.sum("fh").alias("FH"), F.sum("fc").alias("FC"), F.sum("dm").alias("DM"))
         )
-        fresh = L.label_horizon(MX.join_kpis_sensors(kpis, sensor), all_events, horizon_days)
+        fresh = L.label_keys(MX.join_kpis_sensors(kpis, sensor), all_events, horizon_days)
         previous = self.current()
         table = previous.join(touched, S.KEYS, "left_anti").unionByName(
             fresh.select(*MX.MATRIX_COLUMNS)

@@ -102,7 +102,7 @@ def matrix_updates(sums: DataFrame, util: DataFrame, log: DataFrame) -> DataFram
     events = M.unscheduled_events(log).join(
         keys.select(S.AIRCRAFT).distinct(), S.AIRCRAFT, "left_semi"
     )
-    rows = L.label_horizon(MX.join_kpis_sensors(kpis, sensor), events).select(*MX.MATRIX_COLUMNS)
+    rows = L.label_keys(MX.join_kpis_sensors(kpis, sensor), events).select(*MX.MATRIX_COLUMNS)
     return keys.join(rows, S.KEYS, "left").withColumn("present", F.col(S.LABEL).isNotNull())
 
 
