@@ -9,7 +9,9 @@ handled is left to adaptive execution, given sizes that fit the data:
   aircraft, are split when they exceed five times the median, also where
   the split costs an extra shuffle before the aggregation that follows
   (the per-file aggregation right after the header join is such a case);
-* scans read splits of ``target_partition_bytes``.
+* scans read splits of ``target_partition_bytes``;
+* streaming state lives in RocksDB, off the JVM heap, so the per-file
+  state of many files in flight does not pressure executor memory.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ def configure_for_scale(spark: SparkSession, input_bytes: int | None = None,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if input_bytes is not None:
         settings["spark.sql.shuffle.partitions"] = str(

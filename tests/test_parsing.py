@@ -58,3 +58,26 @@ def test_truncation_toward_zero(spark):
     df = spark.createDataFrame([("10.9",), ("-10.9",), ("0.5",)], "v string").select(
         P.truncate_to_long(F.col("v").cast("decimal(9,2)")).alias("r"))
     assert [r["r"] for r in df.collect()] == [10, -10, 0]
+
+
+def test_request_day_round_trips_every_day_of_the_century(spark):
+    # Every calendar day from 1969 to 2068, typed unpadded and padded.
+    days = spark.range(0, 36525).select(
+        F.date_add(F.lit(dt.date(1969, 1, 1)), F.col("id").cast("int")).alias("d"))
+    typed = days.select(
+        "d",
+        F.format_string("%d-%d-%02d", F.dayofmonth("d"), F.month("d"), F.year("d") % 100).alias("short"),
+        F.date_format("d", "dd-MM-yy").alias("padded"),
+    )
+    bad = typed.where(
+        (P.parse_request_day("short") != F.col("d")) | (P.parse_request_day("padded") != F.col("d"))
+        | P.parse_request_day("short").isNull()
+    ).count()
+    assert bad == 0
+
+
+def test_name_day_token_round_trips(spark):
+    days = spark.range(0, 36525).select(
+        F.date_add(F.lit(dt.date(1969, 1, 1)), F.col("id").cast("int")).alias("d"))
+    names = days.select("d", F.concat(P.day_token("d"), F.lit("-AAA-BBB-1000-XY-AAA.csv")).alias("n"))
+    assert names.where(P.day_from_filename("n") != F.col("d")).count() == 0
