@@ -10,8 +10,10 @@ started that day.  Each batch is merged by key into the stored matrix:
   than appends;
 * the keys the batch can change are found: the aircraft-days of its
   flights and utilization rows, and the eight days up to each new event;
-* those keys are recomputed from the stores, and the new table version is
-  the previous one without those keys plus their recomputed rows;
+* those keys are recomputed from the stores, reading only the months they
+  fall in (the flight and utilization stores are partitioned by month and
+  batch), and the new table version is the previous one without those keys
+  plus their recomputed rows;
 * a marker file records the batch as merged.  A merged batch is skipped
   when met again, and a stopped run resumes after the last merged batch.
 
@@ -101,28 +103,38 @@ class MatrixStore:
             )
         return self.spark.read.parquet(self._version(done[-1][0]))
 
-    def _append(self, name: str, df: DataFrame, batch: F.Column, numbers: list[int]) -> DataFrame:
-        """Write ``df`` into one store partition per batch, replacing only those."""
+    def _append(self, name: str, df: DataFrame, batch: F.Column, numbers: list[int],
+                month: F.Column | None = None) -> DataFrame:
+        """Write ``df`` into one store partition per batch (and month, when
+        given), replacing only the partitions this write covers."""
         rows = df.withColumn("batch", batch.cast("int"))
+        parts = ["batch"]
+        if month is not None:
+            rows = rows.withColumn("month", month)
+            parts = ["month", "batch"]
         self._schemas[name] = rows.schema
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
+            .partitionBy(*parts)
             .parquet(self._store(name))
         )
-        return self._read_store(name).where(F.col("batch").isin(numbers)).drop("batch")
+        return self._read_store(name).where(F.col("batch").isin(numbers)).drop(*parts)
 
-    def _read_store(self, name: str) -> DataFrame:
-        """The whole store; an empty one when no batch has written rows yet."""
+    def _read_store(self, name: str, months: list | None = None) -> DataFrame:
+        """The store, or only its partitions of ``months``; an empty frame when
+        no batch has written rows yet."""
         fs, jvm = self._fs()
         path = jvm.org.apache.hadoop.fs.Path(self._store(name))
         has_rows = fs.exists(path) and any(
-            st.getPath().getName().startswith("batch=") for st in fs.listStatus(path)
+            not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(path)
         )
-        if has_rows:
-            return self.spark.read.parquet(self._store(name))
-        return self.spark.createDataFrame([], self._schemas[name])
+        if not has_rows:
+            return self.spark.createDataFrame([], self._schemas[name])
+        store = self.spark.read.parquet(self._store(name))
+        if months is not None:
+            store = store.where(F.col("month").isin(months))
+        return store
 
     def merge(self, batches: list[tuple[int, datetime.date]], lines: DataFrame, util: DataFrame,
               log: DataFrame, horizon_days: int = S.HORIZON_DAYS) -> None:
@@ -137,8 +149,9 @@ class MatrixStore:
         flights = self._append(
             "flights",
             SN.flight_profile(lines).select(*SN.FLIGHT_COLUMNS, F.to_date("landed_at").alias("_d")),
-            by_day[F.col("_d")], numbers)
-        util_b = self._append("utilization", U.coerce_utilization(util), by_day[F.col(S.DAY)], numbers)
+            by_day[F.col("_d")], numbers, month=F.trunc("first_day", "month"))
+        util_b = self._append("utilization", U.coerce_utilization(util), by_day[F.col(S.DAY)], numbers,
+                              month=F.trunc(S.DAY, "month"))
         events = self._append("events", M.unscheduled_events(log), by_day[F.col("event_day")], numbers)
 
         touched = (
@@ -152,8 +165,12 @@ class MatrixStore:
             )
             .distinct()
         )
-        all_flights = self._read_store("flights").drop("batch", "_d").dropDuplicates(["file_name"])
-        all_util = self._read_store("utilization").drop("batch")
+        # Only the months the batch touches are read from the keyed stores.
+        months = [r[0] for r in touched.select(F.trunc(S.DAY, "month")).distinct().collect()]
+        all_flights = (
+            self._read_store("flights", months).drop("batch", "month", "_d").dropDuplicates(["file_name"])
+        )
+        all_util = self._read_store("utilization", months).drop("batch", "month")
         all_events = self._read_store("events").drop("batch")
 
         sensor = SN.daily_sensor_avg(all_flights.join(
