@@ -48,8 +48,13 @@ def pooled_vs_flight_mean(spark: SparkSession, folder: str) -> DataFrame:
     return SN.pooled_vs_flight_mean(SN.flight_profile(T.sensor_lines(spark, folder)))
 
 
-def quarantine_sensor_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return SN.quarantine_sensor_lines(T.sensor_lines(spark, folder))
+def quarantine_sensor_lines(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write the lines that cannot give a reading, with their reason, to their
+    own table (replacing an earlier one) and return that table.  The usable
+    lines keep flowing through ``SN.usable_sensor_lines``."""
+    out = (out_folder or W.job_folder(spark, f"quarantine/{_tag(folder)}")).rstrip("/")
+    SN.quarantine_sensor_lines(T.sensor_lines(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def sensor_file_catalog(spark: SparkSession, folder: str) -> DataFrame:

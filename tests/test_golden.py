@@ -147,3 +147,12 @@ def test_classify_with_planted_rule(spark):
     assert metrics["weighted_recall"] == metrics["accuracy"]
     scored = MD.predict(trained.model, matrix.drop("label"))
     assert scored.where(F.col("verdict").isNull()).count() == 0
+
+
+def test_quarantine_and_usable_lines_partition_the_data_lines(spark):
+    lines = FX.sensor_lines(spark)
+    bad = {(r[0], r[1]) for r in SN.quarantine_sensor_lines(lines).select("file_name", "line_no").collect()}
+    good = {(r[0], r[1]) for r in SN.usable_sensor_lines(lines).select("file_name", "line_no").collect()}
+    body = {(r[0], r[1]) for r in lines.where("line_no >= 1").select("file_name", "line_no").collect()}
+    assert bad | good == body and not bad & good
+    assert bad == {("010315-BBB-AAA-1002-XY-AAA.csv", 2)}
