@@ -16,11 +16,6 @@ from aeromaint.operators import utilization as U
 from aeromaint.plans import model_jobs as MJ
 from aeromaint.sources import tables as T
 
-ANSWER_COLUMNS = [
-    "requestid", "aircraft", "date", S.DAY, "status", "FH", "FC", "DM", "SensorAVG", MD.VERDICT
-]
-
-
 def classify(requests: DataFrame, lines: DataFrame, util: DataFrame, model: PipelineModel,
              strict: bool = False) -> DataFrame:
     """One answer per request: status, features and, when ok, the verdict.

@@ -9,7 +9,6 @@ from aeromaint.operators import matrix as MX
 from aeromaint.operators import model as MD
 from aeromaint.operators import scoring as SC
 from aeromaint.operators import sensors as SN
-from aeromaint.plans import scoring_jobs as SJ
 from aeromaint.sources import matrix_csv as CSV
 from aeromaint.sources import sensor_files as SF
 from tests import fixtures as FX
