@@ -143,3 +143,28 @@ def require_all_ok(status: DataFrame) -> None:
     if refused is not None:
         rid, st = refused
         raise RequestRefused(f"request {rid} cannot be scored: {st}")
+
+
+def request_data_freshness(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """For every request: how many sensor files its answer would use, when the
+    newest of them landed, and the seconds from that landing to the request
+    (negative when a file landed after the request was made)."""
+    keys = requested_keys(requests)
+    profile = SN.flight_profile(lines_for_keys(lines, keys))
+    used = (
+        SN.dated_flights(profile, day_from="name_day")
+        .join(keys, S.KEYS, "left_semi")
+        .groupBy(S.AIRCRAFT, S.DAY)
+        .agg(F.count("*").alias("n_files"), F.max("landed_at").alias("newest_landing"))
+        .withColumnRenamed(S.AIRCRAFT, "aircraft")
+    )
+    req = with_request_day(requests)
+    return req.join(used, REQUEST_KEY, "left").select(
+        "requestid",
+        "aircraft",
+        S.DAY,
+        "requested_at",
+        F.coalesce(F.col("n_files"), F.lit(0)).cast("long").alias("n_files"),
+        "newest_landing",
+        F.timestamp_diff("SECOND", F.col("newest_landing"), F.col("requested_at")).alias("margin_seconds"),
+    )

@@ -382,3 +382,13 @@ SELECT aircraft_id, CAST(date_trunc('month', first_day) AS DATE) AS month, count
        min(flight_avg) AS min_flight_avg, max(flight_avg) AS max_flight_avg
 FROM flights WHERE first_day IS NOT NULL AND flight_avg IS NOT NULL
 GROUP BY 1, 2"""
+
+REQUEST_DATA_FRESHNESS = "WITH " + _FLIGHTS + "," + _REQUEST_DAYS + """,
+used AS (
+    SELECT aircraft_id, name_day AS day, count(*) AS n_files, max(landed_at) AS newest_landing
+    FROM flights WHERE name_day IS NOT NULL AND flight_avg IS NOT NULL GROUP BY 1, 2
+)
+SELECT r.requestid, r.aircraft, r.day, r.requested_at, coalesce(u.n_files, 0) AS n_files,
+       u.newest_landing,
+       CAST(trunc(epoch_us(r.requested_at - u.newest_landing) / 1000000) AS BIGINT) AS margin_seconds
+FROM req r LEFT JOIN used u ON u.aircraft_id = r.aircraft AND u.day = r.day"""

@@ -125,6 +125,10 @@ def sensor_readings_for_requests(spark: SparkSession, folder: str) -> DataFrame:
     return SC.flights_for_keys(T.sensor_lines(spark, folder), keys)
 
 
+def request_data_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    return SC.request_data_freshness(T.scoring_requests(spark, folder), T.sensor_lines(spark, folder))
+
+
 def classify_requests(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     model = MJ.saved_model(spark, folder)
     return classify(

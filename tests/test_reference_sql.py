@@ -52,6 +52,7 @@ CASES = {
     "request_outcome_counts": (SJ.request_outcome_counts, R.REQUEST_OUTCOME_COUNTS),
     "lookup_request_utilization": (SJ.lookup_request_utilization, R.REQUESTED_UTILIZATION_ROWS),
     "sensor_readings_for_requests": (SJ.sensor_readings_for_requests, R.REQUESTED_FLIGHTS),
+    "request_data_freshness": (SJ.request_data_freshness, R.REQUEST_DATA_FRESHNESS),
 }
 
 
