@@ -55,80 +55,101 @@ def _field(lines: pd.Series, pos: int) -> pd.Series:
     return parts.map(lambda p: p[pos] if pos < len(p) else None)
 
 
+class _FileState:
+    """The running figures of one file, updated one Arrow batch at a time."""
+
+    def __init__(self, stored):
+        if stored is None:
+            self.header, self.seen, self.pending = None, set(), {}
+            self.first_no, self.first_date, self.n_values, self.sum_values = None, None, 0, 0.0
+            self.landed_at = None
+        else:
+            (header, seen, pending_no, pending_line, self.first_no, self.first_date,
+             self.n_values, self.sum_values, self.landed_at) = stored
+            self.header = list(header) if header is not None else None
+            self.seen = set(seen or [])
+            self.pending = dict(zip(pending_no or [], pending_line or []))
+
+    def stored(self):
+        return (
+            self.header, sorted(self.seen), list(self.pending), list(self.pending.values()),
+            self.first_no, self.first_date, self.n_values, self.sum_values, self.landed_at,
+        )
+
+    def add(self, rows: pd.DataFrame) -> int:
+        """Fold new rows in; returns how many were not seen before."""
+        rows = rows.drop_duplicates(["line_no"])
+        rows = rows[~rows["line_no"].isin(list(self.seen)) & ~rows["line_no"].isin(list(self.pending))]
+        if not len(rows):
+            return 0
+        first_landing = rows["landed_at"].min()
+        if self.landed_at is None or first_landing < self.landed_at:
+            self.landed_at = first_landing
+        heads = rows[rows["line_no"] == 0]
+        if self.header is None and len(heads):
+            self.header = heads["line"].iloc[0].split(S.SENSOR_SEPARATOR)
+            self.seen.add(0)
+        body = rows[rows["line_no"] >= 1][["line_no", "line"]]
+        if self.header is None:
+            self.pending.update(zip(body["line_no"].tolist(), body["line"].tolist()))
+            return len(rows)
+        if self.pending:
+            waiting = pd.DataFrame({"line_no": list(self.pending), "line": list(self.pending.values())})
+            body = pd.concat([body, waiting], ignore_index=True)
+            self.pending = {}
+        if len(body):
+            self._bind(body)
+        return len(rows)
+
+    def _bind(self, body: pd.DataFrame) -> None:
+        lines = body["line"].astype(object)
+        date_pos = self.header.index(S.DATE_FIELD) if S.DATE_FIELD in self.header else None
+        value_pos = self.header.index(S.VALUE_FIELD) if S.VALUE_FIELD in self.header else None
+        if value_pos is not None:
+            vals = _usable(_field(lines, value_pos))
+            self.n_values += int(vals.notna().sum())
+            if vals.notna().any():
+                self.sum_values += float(vals.sum(skipna=True))
+        non_empty = body[lines != ""]
+        if len(non_empty):
+            k = non_empty["line_no"].idxmin()
+            cand_no = int(body.loc[k, "line_no"])
+            if self.first_no is None or cand_no < self.first_no:
+                self.first_no = cand_no
+                self.first_date = (
+                    _field(body.loc[[k], "line"].astype(object), date_pos).iloc[0]
+                    if date_pos is not None else None
+                )
+        self.seen.update(int(x) for x in body["line_no"].tolist())
+
+
 def _update_file(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     file_name = key[0]
     if state.hasTimedOut:
         state.remove()
         return
-    if state.exists:
-        (header, seen, pending_no, pending_line, first_no, first_date,
-         n_values, sum_values, landed_at) = state.get
-        header = list(header) if header is not None else None
-        seen = set(seen or [])
-        pending = dict(zip(pending_no or [], pending_line or []))
-    else:
-        header, seen, pending = None, set(), {}
-        first_no, first_date, n_values, sum_values, landed_at = None, None, 0, 0.0, None
-    prev = (n_values, sum_values, first_date, first_no)
-
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.drop_duplicates(["line_no"])
-    rows = rows[~rows["line_no"].isin(list(seen)) & ~rows["line_no"].isin(list(pending))]
-    if landed_at is None or (len(rows) and rows["landed_at"].min() < landed_at):
-        landed_at = rows["landed_at"].min() if len(rows) else landed_at
-
-    heads = rows[rows["line_no"] == 0]
-    if header is None and len(heads):
-        header = heads["line"].iloc[0].split(S.SENSOR_SEPARATOR)
-        seen.add(0)
-    body = rows[rows["line_no"] >= 1][["line_no", "line"]]
-    if header is None:
-        pending.update(zip(body["line_no"].tolist(), body["line"].tolist()))
-    else:
-        if pending:
-            body = pd.concat(
-                [body, pd.DataFrame({"line_no": list(pending.keys()), "line": list(pending.values())})],
-                ignore_index=True,
-            )
-            pending = {}
-        if len(body):
-            lines = body["line"].astype(object)
-            date_pos = header.index(S.DATE_FIELD) if S.DATE_FIELD in header else None
-            value_pos = header.index(S.VALUE_FIELD) if S.VALUE_FIELD in header else None
-            if value_pos is not None:
-                vals = _usable(_field(lines, value_pos))
-                n_values += int(vals.notna().sum())
-                sum_values += float(vals.sum(skipna=True)) if vals.notna().any() else 0.0
-            non_empty = body[lines != ""]
-            if len(non_empty):
-                k = int(non_empty["line_no"].idxmin())
-                cand_no = int(body.loc[k, "line_no"])
-                if first_no is None or cand_no < first_no:
-                    first_no = cand_no
-                    first_date = (
-                        _field(body.loc[[k], "line"].astype(object), date_pos).iloc[0]
-                        if date_pos is not None else None
-                    )
-            seen.update(int(x) for x in body["line_no"].tolist())
-
-    state.update((
-        header, sorted(seen), list(pending.keys()), list(pending.values()),
-        first_no, first_date, n_values, sum_values, landed_at,
-    ))
-    if len(rows):
-        landed_ms = int(rows["event_ms"].max())
-        state.setTimeoutTimestamp(max(landed_ms, state.getCurrentWatermarkMs()) + 1)
-    if len(rows) == 0:
+    fs = _FileState(state.get if state.exists else None)
+    prev = (fs.n_values, fs.sum_values, fs.first_date)
+    new_rows, newest_ms = 0, None
+    for rows in batches:
+        if len(rows):
+            newest = int(rows["event_ms"].max())
+            newest_ms = newest if newest_ms is None else max(newest_ms, newest)
+        new_rows += fs.add(rows)
+    state.update(fs.stored())
+    if newest_ms is not None:
+        state.setTimeoutTimestamp(max(newest_ms, state.getCurrentWatermarkMs()) + 1)
+    if new_rows == 0:
         return
     yield pd.DataFrame({
         "file_name": [file_name],
-        "n_values": [n_values],
-        "sum_values": [sum_values],
-        "first_date_text": [first_date],
+        "n_values": [fs.n_values],
+        "sum_values": [fs.sum_values],
+        "first_date_text": [fs.first_date],
         "prev_n_values": [prev[0]],
         "prev_sum_values": [prev[1]],
         "prev_first_date_text": [prev[2]],
-        "landed_at": [landed_at],
+        "landed_at": [fs.landed_at],
     })
 
 
