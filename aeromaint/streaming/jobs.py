@@ -114,7 +114,13 @@ def build_matrix_stream(spark: SparkSession, lines: DataFrame, util: DataFrame,
     write = change_writer(out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write(matrix_updates(batch, util, log), batch_id)
+        # The batch is read more than once below; keep it so the stateful
+        # part of the micro-batch runs once.
+        batch.persist()
+        try:
+            write(matrix_updates(batch, util, log), batch_id)
+        finally:
+            batch.unpersist()
 
     run_to_end(FL.daily_sums(FL.flight_changes(lines)), out, f"{folder}/checkpoint", handler=handle,
                chained=True)
@@ -135,7 +141,11 @@ def classify_requests_stream(spark: SparkSession, requests: DataFrame, lines: Da
     write = change_writer(out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write(classify(batch, lines, util, model), batch_id)
+        batch.persist()
+        try:
+            write(classify(batch, lines, util, model), batch_id)
+        finally:
+            batch.unpersist()
 
     run_to_end(requests, out, f"{folder}/checkpoint", mode="append", handler=handle)
     schema = (
