@@ -155,3 +155,28 @@ def test_quarantine_and_usable_lines_partition_the_data_lines(spark):
     body = {(r[0], r[1]) for r in lines.where("line_no >= 1").select("file_name", "line_no").collect()}
     assert bad | good == body and not bad & good
     assert bad == {("010315-BBB-AAA-1002-XY-AAA.csv", 2)}
+
+
+def test_file_catalog_counts_lines_and_copies(spark):
+    files = {"010315-AAA-BBB-3001-XY-EEE.csv": ["2015-03-01 08:00:00.000;1", "2015-03-01 08:01:00.000;2"]}
+    lines = FX.sensor_lines(spark, files)
+    # The same file recorded twice, plus a made-up file whose header line is missing.
+    headless = spark.createDataFrame(
+        [("31021x-AAA-BBB-3002-XY-EEE.csv", 1, "2015-03-01 09:00:00.000;5", FX.LANDED)],
+        "file_name string, line_no int, line string, landed_at timestamp_ntz")
+    cat = {r["file_name"]: r for r in SN.sensor_file_catalog(lines.unionByName(lines).unionByName(headless)).collect()}
+    a = cat["010315-AAA-BBB-3001-XY-EEE.csv"]
+    assert (a["header"], a["has_date_value"], a["n_lines"], a["n_repeated"], a["name_ok"]) == (
+        "date;value", True, 2, 3, True)
+    b = cat["31021x-AAA-BBB-3002-XY-EEE.csv"]
+    assert (b["header"], b["has_date_value"], b["n_lines"], b["n_repeated"], b["name_ok"]) == (
+        None, False, 1, 0, False)
+
+
+def test_work_folders_live_under_the_session_checkpoint_folder(spark):
+    from aeromaint.sources import workspace as W
+
+    root = W.checkpoint_root(spark)
+    assert root.rstrip("/") in W.new_folder(spark, "x")
+    assert W.new_folder(spark, "x") != W.new_folder(spark, "x")
+    assert W.job_folder(spark, "x") == W.job_folder(spark, "x")
