@@ -12,11 +12,12 @@ file promises no such boundaries encode every text whole.
 from __future__ import annotations
 
 import functools
+import gc
 import json
 import os
 import re
 import struct
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +38,24 @@ _TO_BYTE_CHARACTERS = str.maketrans({chr(b): x for b, x in _BYTE_CHARACTERS.item
 _PACK = [struct.Struct(f"<{n}I").pack for n in range(16)]
 
 
+class _Words(dict):
+    """Ids of the stretches after a space, found when first asked for."""
+
+    def __init__(self, encode: Callable[[str, str], bytes]) -> None:
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._encode(word, " ")
+        if len(word) <= _LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes texts with one ``tokenizers`` file; keep one per process."""
 
-    def __init__(self, definition: bytes, remembered: int = 1_000_000) -> None:
+    def __init__(self, definition: bytes, remembered: int = 900_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -59,7 +74,7 @@ class TextEncoder:
         self._model = self.tokenizer.model
         self._marks = functools.lru_cache(maxsize=10_000)(self._merged)
         self._remembered = remembered
-        self._words: dict[str, bytes] = {}
+        self._words = _Words(self._stretch)
 
     def encode_whole(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -68,52 +83,41 @@ class TextEncoder:
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """As ``encode_whole``, with the ids of known words taken from memory."""
-        texts = list(texts)
         if not self.has_boundaries:
-            return self.encode_whole(texts)
-        firsts: list[str] = []
-        rests: list[list[str] | None] = []
-        for text in texts:
-            if any(token in text for token in self._special):
-                firsts.append("")
-                rests.append(None)
-                continue
-            cut = _BOUNDARY.split(text) if _INNER_SPACE.search(text) else text.split(" ")
-            firsts.append(cut[0])
-            rests.append(cut[1:])
-        starts = self._encode_stretches(set(firsts), "")
-        known = self._words
-        words = set().union(*filter(None, rests))
-        new = words - known.keys()
-        if len(known) + len(new) > self._remembered:
-            known.clear()
-            new = words
-        known.update(self._encode_stretches(new, " "))
-        ids = [self.encode_whole([text])[0] if rest is None
-               else starts[first] + b"".join(map(known.__getitem__, rest))
-               for text, first, rest in zip(texts, firsts, rests)]
-        for word in new:
-            if len(word) > _LONGEST_REMEMBERED:
-                del known[word]
-        return ids
-
-    def _encode_stretches(self, stretches: set[str], before: str) -> dict[str, bytes]:
-        """Ids of each stretch with ``before`` put in front of it.
+            return self.encode_whole(list(texts))
+        if len(self._words) > self._remembered:
+            self._words.clear()
+        # Nothing below makes reference cycles, and looking for them would mean
+        # going through all remembered words again and again.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            return [self._encode_by_words(text) for text in texts]
+        finally:
+            if collecting:
+                gc.enable()
+
+    def _encode_by_words(self, text: str) -> bytes:
+        if any(token in text for token in self._special):
+            return self.encode_whole([text])[0]
+        cut = _BOUNDARY.split(text) if _INNER_SPACE.search(text) else text.split(" ")
+        cut[0] = self._stretch(cut[0], "")
+        cut[1:] = map(self._words.__getitem__, cut[1:])
+        return b"".join(cut)
+
+    def _stretch(self, stretch: str, before: str) -> bytes:
+        """Ids of a stretch with ``before`` put in front of it.
 
         Letters with punctuation after them are two words to the tokenizer,
         so they go straight to its merge rules; all else is encoded as text.
         """
-        found: dict[str, bytes] = {}
-        merged = self._merged
-        rest = []
-        for stretch in stretches:
-            if match := _LETTERS.fullmatch(stretch):
-                letters, marks = match.groups()
-                found[stretch] = merged(before + letters) + (self._marks(marks) if marks else b"")
-            else:
-                rest.append(stretch)
-        found.update(zip(rest, self.encode_whole([before + x for x in rest])))
-        return found
+        if match := _LETTERS.fullmatch(stretch):
+            letters, marks = match.groups()
+            if not marks:
+                return self._merged(before + letters)
+            known = self._words.get(letters) if before else None
+            return (known or self._merged(before + letters)) + self._marks(marks)
+        return self.encode_whole([before + stretch])[0]
 
     def _merged(self, word: str) -> bytes:
         """Ids of one word, which the tokenizer would not cut further."""

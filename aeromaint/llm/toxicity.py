@@ -69,27 +69,39 @@ class ToxicityModel(NamedTuple):
         return 1 - harmless
 
 
-def cue_words(toxic: Counter, clean: Counter, n_toxic: int, n_clean: int, tested: int,
-              most: int = 500) -> list[str]:
-    """Words more frequent among toxic documents by a likelihood ratio test.
+def surprise(toxic: int, clean: int, n_toxic: int, n_clean: int) -> float:
+    """How little chance explains that a word is more frequent among toxic documents.
 
-    The bar rises with the number of words ``tested``, so that chance alone lets
-    hardly any word through.
+    The likelihood ratio statistic; 0 when the word is not more frequent there.
     """
-    def surprise(count: int, total: int, rate: float) -> float:
-        return sum(x * math.log(x / (total * p)) for x, p in ((count, rate), (total - count, 1 - rate)) if x)
-
-    bar = 2 * math.log(tested + 1) + 2
-    strength = {}
-    for word, count in toxic.items():
-        other = clean[word]
-        if count < 2 or count * n_clean <= other * n_toxic:
-            continue
-        rate = (count + other) / (n_toxic + n_clean)
-        value = 2 * (surprise(count, n_toxic, rate) + surprise(other, n_clean, rate))
-        if value > bar:
-            strength[word] = value
-    return sorted(strength, key=lambda w: (-strength[w], w))[:most]
+    if toxic * n_clean <= clean * n_toxic:
+        return 0.0
+    rate = (toxic + clean) / (n_toxic + n_clean)
+    return 2 * sum(x * math.log(x / (total * p))
+                   for count, total in ((toxic, n_toxic), (clean, n_clean))
+                   for x, p in ((count, rate), (total - count, 1 - rate)) if x)
+
+
+def cue_words(bags: list[set[str]], labels: np.ndarray, n_toxic: int, n_clean: int,
+              bar: float) -> list[str]:
+    """The words that explain toxic documents, strongest first.
+
+    Documents that hold a chosen word are set aside before the next one is
+    chosen.  Words that only stand beside a cue, as in copies of one toxic
+    text, explain nothing more and are left out.
+    """
+    rest, cues = list(zip(bags, labels.tolist())), []
+    while True:
+        toxic, clean = (Counter(word for bag, label in rest if (label == 1) == kind for word in bag)
+                        for kind in (True, False))
+        strength = {word: surprise(count, clean[word], n_toxic, n_clean) for word, count in toxic.items()}
+        best = min(strength, key=lambda word: (-strength[word], word), default=None)
+        if best is None or strength[best] <= bar:
+            return cues
+        cues.append(best)
+        covered = [label for bag, label in rest if best in bag]
+        n_toxic, n_clean = n_toxic - sum(x == 1 for x in covered), n_clean - sum(x != 1 for x in covered)
+        rest = [(bag, label) for bag, label in rest if best not in bag]
 
 
 def fit_sentences(bags: list[list[set[str]]], labels: np.ndarray, words: list[str],
@@ -154,14 +166,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_column: str = "toxi
     base = ToxicityModel({}, 0.0, 0.01)
     if not n_toxic:
         return base
-    expected = F.col("clean") * n_toxic < F.col("toxic") * n_clean if n_clean else F.lit(True)
-    rows = (counts.where(F.col("word").isNotNull() & (F.col("toxic") > 1) & expected)
-            .orderBy(F.desc(F.col("toxic") / n_toxic - F.col("clean") / max(1, n_clean)), "word").limit(5_000).collect())
-    toxic, clean = Counter({r["word"]: r["toxic"] for r in rows}), Counter({r["word"]: r["clean"] for r in rows})
-    cues = cue_words(toxic, clean, n_toxic, n_clean, seen["words"])
-    if not cues:
+    # The bar rises with the number of words tested, so that hardly any passes by chance.
+    bar = 1.5 * math.log(seen["words"] + 1) + 2
+    frequent = (counts.where(F.col("word").isNotNull() & (F.col("toxic") > 1))
+                .orderBy(F.desc(F.col("toxic") / n_toxic - F.col("clean") / max(1, n_clean)), "word").limit(2_000))
+    known = {r["word"] for r in frequent.collect()
+             if surprise(r["toxic"], r["clean"], n_toxic, n_clean) > bar}
+    if not known:
         return base
-    known = set(cues)
 
     @F.pandas_udf("array<string>")
     def sentence_cues(texts: pd.Series) -> pd.Series:
@@ -169,11 +181,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_column: str = "toxi
                                        if (inside := known.intersection(_WORD.findall(sentence)))])
 
     bags = chosen.select(id_column, "label", sentence_cues("text").alias("cues")).where(F.size("cues") > 0)
-    found = bags.toPandas().sort_values(id_column)  # cue words of ``sample`` documents at most
-    weights, bias = fit_sentences([[set(s.split(" ")) for s in cues] for cues in found["cues"]],
-                                  found["label"].to_numpy(), cues)
-    missed = n_toxic - int((found["label"] == 1).sum())
-    return ToxicityModel(weights, bias, min(0.5, (missed + 0.5) / (n_toxic + n_clean - len(found) + 1)))
+    found = bags.toPandas().sort_values(id_column)  # candidate words of ``sample`` documents at most
+    sentences = [[set(s.split(" ")) for s in cues] for cues in found["cues"]]
+    labels_found = found["label"].to_numpy()
+    cues = cue_words([set().union(*bag) for bag in sentences], labels_found, n_toxic, n_clean, bar)
+    weights, bias = fit_sentences(sentences, labels_found, cues)
+    without = np.array([not set().union(*bag).intersection(cues) for bag in sentences])
+    missed = n_toxic - int(((labels_found == 1) & ~without).sum())
+    others = n_toxic + n_clean - int((~without).sum())
+    return ToxicityModel(weights, bias, min(0.5, (missed + 0.5) / (others + 1)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
