@@ -124,7 +124,7 @@ def learn_rules(labelled: DataFrame, most_rules: int = 8, most_conditions: int =
     thresholds = {m: sorted({*(cuts[m] or []), *(cuts[f"bad_{m}"] or [])}) for m in MEASURES}
     rules: list[Rule] = []
     rest = labelled
-    while len(rules) < most_rules:
+    while any(thresholds.values()) and len(rules) < most_rules:
         rule = _grown(rest.where(~F.col("pruning")), thresholds, most_conditions)
         rule = _pruned(rest, rule, least_purity) if rule else []
         if not rule:
