@@ -26,7 +26,7 @@ CENTURY_PIVOT = 69
 # decimal number with '.' as point.
 _DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-_REQUEST_DAY_PATTERN = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{2})$"
+_REQUEST_DAY_PATTERN = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{2})\z"
 _NAME_DAY_PATTERN = r"^([0-9]{2})([0-9]{2})([0-9]{2})"
 
 
@@ -113,10 +113,12 @@ def parse_reading_day(text: Column | str) -> Column:
 def usable_value(text: Column | str) -> Column:
     """A reading as double when its text is a finite decimal with '.' as point.
 
-    Empty text, NaN, '--', 'ERR' and decimal commas give null.
+    Empty text, NaN, '--', 'ERR', decimal commas and numbers too large for a
+    double give null.
     """
     trimmed = trim_space(text)
-    return F.when(trimmed.rlike(_DECIMAL_PATTERN), trimmed.cast("double"))
+    value = trimmed.try_cast("double")
+    return F.when(trimmed.rlike(_DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def truncate_to_long(c: Column | str) -> Column:

@@ -74,8 +74,8 @@ def event_days(events: DataFrame) -> DataFrame:
 def days_to_next_event(keys: DataFrame, events: DataFrame) -> DataFrame:
     """For each key, the first qualifying event day on or after it.
 
-    Keys and distinct event days are merged and scanned per aircraft with a
-    forward range frame.  Both sides hold at most one row per aircraft and
+    Keys and distinct event days are merged and scanned per aircraft from the
+    last day back, with a frame that only ever grows, so a scan is linear.  Both sides hold at most one row per aircraft and
     calendar day, so the largest window partition is bounded by the length
     of the calendar, however many flights or events a busy aircraft has.
     """
@@ -84,8 +84,8 @@ def days_to_next_event(keys: DataFrame, events: DataFrame) -> DataFrame:
     e = event_days(events).select(S.AIRCRAFT, F.col("event_day").alias(S.DAY), "event_day")
     ahead = (
         Window.partitionBy(S.AIRCRAFT)
-        .orderBy(day_no)
-        .rangeBetween(Window.currentRow, Window.unboundedFollowing)
+        .orderBy(day_no.desc())
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     merged = k.withColumn("is_key", F.lit(True)).unionByName(e.withColumn("is_key", F.lit(False)))
     nxt = merged.withColumn("next_event_day", F.min("event_day").over(ahead))

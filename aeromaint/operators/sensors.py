@@ -7,12 +7,12 @@ never by position.  Files recorded more than once repeat their rows exactly.
 
 Plan shape for the flight aggregation, the widest operation of the engine:
 
-1. ``dedupe_sensor_lines`` collapses copies with a partial (map-side)
-   aggregation keyed by (file_name, line_no), so a file recorded many times
-   is reduced before it is shuffled and cannot pile up on one task.
-2. The headers (one row per file) are joined back to the lines on
-   file_name.  Adaptive execution broadcasts the header side while it is
-   small and otherwise splits a skewed file across tasks.
+1. The headers (one row per file) are joined to the raw lines on file_name.
+   Adaptive execution broadcasts the header side while it is small and
+   otherwise splits a skewed file across tasks.  This is the only step that
+   moves the lines' text, and with a broadcast none does.
+2. The fields are read at once, and copies collapse by (file_name, line_no)
+   on a few columns of fixed width, with a partial (map-side) aggregation.
 3. Per-file figures are streaming aggregates (min_by, count, sum, min, max)
    with partial aggregation; no group is ever collected.
 """
@@ -93,19 +93,27 @@ def flight_profile(lines: DataFrame) -> DataFrame:
     after the header.  Queries select the columns they need and Catalyst
     prunes the unused aggregates.
     """
-    bound = bind_fields(dedupe_sensor_lines(lines))
     body = _is_body()
-    value = P.usable_value("value_text")
-    reading_time = P.parse_reading_time("date_text")
-    first_line_order = F.when(body & (F.col("line") != ""), F.col("line_no"))
+    # Copies of a line are equal, so the smallest of each figure is the figure.
+    once = (
+        bind_fields(lines)
+        .select(
+            "file_name", "line_no", "landed_at",
+            F.when(body & (F.col("line") != ""), F.col("line_no")).alias("filled_no"),
+            P.usable_value("value_text").alias("value"),
+            P.parse_reading_time("date_text").alias("reading_time"),
+        )
+        .groupBy("file_name", "line_no")
+        .agg(*(F.min(c).alias(c) for c in ("landed_at", "filled_no", "value", "reading_time")))
+    )
     # min_by over a date keeps every aggregation buffer fixed-width, so the
     # per-file step is a hash aggregation with a map-side partial step.
-    per_file = bound.groupBy("file_name").agg(
-        F.min_by(P.parse_reading_day("date_text"), first_line_order).alias("first_day"),
-        F.count(F.when(body, value)).alias("n_values"),
-        F.sum(F.when(body, value)).alias("sum_values"),
-        F.min(F.when(body, reading_time)).alias("earliest_reading"),
-        F.max(F.when(body, reading_time)).alias("last_reading"),
+    per_file = once.groupBy("file_name").agg(
+        F.min_by(F.to_date("reading_time"), "filled_no").alias("first_day"),
+        F.count(F.when(body, F.col("value"))).alias("n_values"),
+        F.sum(F.when(body, F.col("value"))).alias("sum_values"),
+        F.min(F.when(body, F.col("reading_time"))).alias("earliest_reading"),
+        F.max(F.when(body, F.col("reading_time"))).alias("last_reading"),
         F.min("landed_at").alias("landed_at"),
     )
     return per_file.select(
@@ -188,15 +196,13 @@ def sensor_file_catalog(lines: DataFrame) -> DataFrame:
     whether the name is well formed, and when the file first landed."""
     per_line = lines.groupBy("file_name", "line_no").agg(
         F.count("*").alias("copies"),
-        F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("header"),
         F.min("landed_at").alias("landed_at"),
     )
     per_file = per_line.groupBy("file_name").agg(
-        F.max("header").alias("header"),
         F.count(F.when(F.col("line_no") >= 1, True)).alias("n_lines"),
         F.sum(F.col("copies") - 1).alias("n_repeated"),
         F.min("landed_at").alias("landed_at"),
-    )
+    ).join(_headers(lines).select("file_name", "header"), "file_name", "left")
     header_fields = F.split(F.col("header"), S.SENSOR_SEPARATOR, -1)
     has_date_value = F.coalesce(
         F.array_contains(header_fields, S.DATE_FIELD) & F.array_contains(header_fields, S.VALUE_FIELD),

@@ -15,11 +15,23 @@ from aeromaint.operators import sensors as SN
 from aeromaint.operators import utilization as U
 from aeromaint.plans import model_jobs as MJ
 from aeromaint.sources import tables as T
+from aeromaint.sources import workspace as W
+
 
 def classify(requests: DataFrame, lines: DataFrame, util: DataFrame, model: PipelineModel,
              strict: bool = False) -> DataFrame:
+    """``classify_flights`` with the flights taken from raw sensor lines: only
+    files named for a requested aircraft and day are parsed."""
+    flights = SC.flights_for_keys(lines, SC.requested_keys(requests))
+    return classify_flights(requests, flights, util, model, strict)
+
+
+def classify_flights(requests: DataFrame, flights: DataFrame, util: DataFrame, model: PipelineModel,
+                     strict: bool = False) -> DataFrame:
     """One answer per request: status, features and, when ok, the verdict.
 
+    ``flights`` are rows of ``flight_summary``; those nobody asked for are left out.
+
     Features and verdicts are computed once per distinct requested key, only
     complete feature rows reach the model, and the answers are joined back
     to every request.  With ``strict`` the first request that is not ok
@@ -27,7 +39,10 @@ def classify(requests: DataFrame, lines: DataFrame, util: DataFrame, model: Pipe
     """
     req = SC.with_request_day(requests)
     keys = SC.requested_keys(requests)
-    feats = SC.key_features(keys, SC.requested_kpis(util, keys), SC.flights_for_keys(lines, keys))
+    wanted = flights.join(keys.withColumnRenamed(S.DAY, "name_day"), [S.AIRCRAFT, "name_day"], "left_semi")
+    W.checkpoint_root(requests.sparkSession)
+    # Read twice below: for the model, and for the answers that need no verdict.
+    feats = SC.key_features(keys, SC.requested_kpis(util, keys), wanted).checkpoint()
     complete = feats.where(
         F.col("FH").isNotNull() & F.col("FC").isNotNull() & F.col("DM").isNotNull()
         & F.col("SensorAVG").isNotNull()

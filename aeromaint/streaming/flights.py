@@ -1,234 +1,34 @@
-"""Flights and daily sensor averages maintained while sensor lines stream in.
-
-Sensor lines arrive in landing order; the lines of one file may be split
-over several micro-batches and a file recorded twice repeats its rows.  A
-stateful operator keyed by file name keeps, per file, only what the flight
-row needs: the header fields, the line numbers already counted, the first
-non-empty line seen so far and the running count and sum of usable values.
-Lines that arrive before their header wait in the state until it comes.
-A file's state is dropped once the landing-time watermark has passed its
-landing time, since every line of a file lands at once; the state store
-therefore holds the files in flight, not the history.
-
-Each change of a flight is emitted once, carrying both its new and its
-previous contribution to a day, so the daily average downstream is a plain
-streaming sum of signed contributions: a late file simply adds to its day,
-and a flight whose first line arrives late moves from one day to another.
+"""Flights kept current while sensor lines stream in.
+
+Sensor lines arrive in about landing order; the lines of a file may be split
+over several micro-batches, a file recorded twice repeats its rows, and files
+can land long after newer ones.  Nothing is dropped for being late: every
+micro-batch adds its lines to a stored table, and the files it touches are
+then computed anew by the same code as in the batch jobs.  All lines of a file
+land at once, so only the landing days of the micro-batch are read back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from aeromaint import schema as S
-from aeromaint.functions import parsing as P
-
-STATE_SCHEMA = (
-    "header array<string>, seen array<int>, pending_no array<int>, pending_line array<string>, "
-    "first_no int, first_date string, n_values bigint, sum_values double, landed_at timestamp_ntz"
-)
-
-CHANGE_SCHEMA = (
-    "file_name string, n_values bigint, sum_values double, first_date_text string, "
-    "prev_n_values bigint, prev_sum_values double, prev_first_date_text string, "
-    "landed_at timestamp_ntz"
-)
-
-# The value parser of the batch jobs, restated for pandas: a value is usable
-# when, trimmed, it is a plain decimal number with '.' as point.
-_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
-
-
-def _usable(values: pd.Series) -> pd.Series:
-    trimmed = values.str.strip()
-    ok = trimmed.str.match(_DECIMAL, na=False)
-    return pd.to_numeric(trimmed.where(ok), errors="coerce")
-
-
-def _field(lines: pd.Series, pos: int) -> pd.Series:
-    parts = lines.str.split(S.SENSOR_SEPARATOR, regex=False)
-    return parts.map(lambda p: p[pos] if pos < len(p) else None)
-
-
-class _FileState:
-    """The running figures of one file, updated one Arrow batch at a time."""
-
-    def __init__(self, stored):
-        if stored is None:
-            self.header, self.seen, self.pending = None, set(), {}
-            self.first_no, self.first_date, self.n_values, self.sum_values = None, None, 0, 0.0
-            self.landed_at = None
-        else:
-            (header, seen, pending_no, pending_line, self.first_no, self.first_date,
-             self.n_values, self.sum_values, self.landed_at) = stored
-            self.header = list(header) if header is not None else None
-            self.seen = set(seen or [])
-            self.pending = dict(zip(pending_no or [], pending_line or []))
-
-    def stored(self):
-        return (
-            self.header, sorted(self.seen), list(self.pending), list(self.pending.values()),
-            self.first_no, self.first_date, self.n_values, self.sum_values, self.landed_at,
-        )
-
-    def add(self, rows: pd.DataFrame) -> int:
-        """Fold new rows in; returns how many were not seen before."""
-        rows = rows.drop_duplicates(["line_no"])
-        rows = rows[~rows["line_no"].isin(list(self.seen)) & ~rows["line_no"].isin(list(self.pending))]
-        if not len(rows):
-            return 0
-        first_landing = rows["landed_at"].min()
-        if self.landed_at is None or first_landing < self.landed_at:
-            self.landed_at = first_landing
-        heads = rows[rows["line_no"] == 0]
-        if self.header is None and len(heads):
-            self.header = heads["line"].iloc[0].split(S.SENSOR_SEPARATOR)
-            self.seen.add(0)
-        body = rows[rows["line_no"] >= 1][["line_no", "line"]]
-        if self.header is None:
-            self.pending.update(zip(body["line_no"].tolist(), body["line"].tolist()))
-            return len(rows)
-        if self.pending:
-            waiting = pd.DataFrame({"line_no": list(self.pending), "line": list(self.pending.values())})
-            body = pd.concat([body, waiting], ignore_index=True)
-            self.pending = {}
-        if len(body):
-            self._bind(body)
-        return len(rows)
-
-    def _bind(self, body: pd.DataFrame) -> None:
-        lines = body["line"].astype(object)
-        date_pos = self.header.index(S.DATE_FIELD) if S.DATE_FIELD in self.header else None
-        value_pos = self.header.index(S.VALUE_FIELD) if S.VALUE_FIELD in self.header else None
-        if value_pos is not None:
-            vals = _usable(_field(lines, value_pos))
-            self.n_values += int(vals.notna().sum())
-            if vals.notna().any():
-                self.sum_values += float(vals.sum(skipna=True))
-        non_empty = body[lines != ""]
-        if len(non_empty):
-            k = non_empty["line_no"].idxmin()
-            cand_no = int(body.loc[k, "line_no"])
-            if self.first_no is None or cand_no < self.first_no:
-                self.first_no = cand_no
-                self.first_date = (
-                    _field(body.loc[[k], "line"].astype(object), date_pos).iloc[0]
-                    if date_pos is not None else None
-                )
-        self.seen.update(int(x) for x in body["line_no"].tolist())
-
-
-def _update_file(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    file_name = key[0]
-    if state.hasTimedOut:
-        state.remove()
-        return
-    fs = _FileState(state.get if state.exists else None)
-    prev = (fs.n_values, fs.sum_values, fs.first_date)
-    new_rows, newest_ms = 0, None
-    for rows in batches:
-        if len(rows):
-            newest = int(rows["event_ms"].max())
-            newest_ms = newest if newest_ms is None else max(newest_ms, newest)
-        new_rows += fs.add(rows)
-    state.update(fs.stored())
-    if newest_ms is not None:
-        state.setTimeoutTimestamp(max(newest_ms, state.getCurrentWatermarkMs()) + 1)
-    if new_rows == 0:
-        return
-    yield pd.DataFrame({
-        "file_name": [file_name],
-        "n_values": [fs.n_values],
-        "sum_values": [fs.sum_values],
-        "first_date_text": [fs.first_date],
-        "prev_n_values": [prev[0]],
-        "prev_sum_values": [prev[1]],
-        "prev_first_date_text": [prev[2]],
-        "landed_at": [fs.landed_at],
-    })
-
-
-def flight_changes(lines: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """A stream of flight changes from a stream of sensor lines.
-
-    Every row is one file after one micro-batch: its new count, sum and
-    first-line date text next to the previous ones.  ``lateness`` is how far
-    behind the newest landing time a line may still arrive.
-    """
-    event_time = F.col("landed_at").cast("timestamp")
-    return (
-        lines.select(
-            "file_name", "line_no", "line", "landed_at",
-            event_time.alias("event_time"), F.unix_millis(event_time).alias("event_ms"),
-        )
-        .withWatermark("event_time", lateness)
-        .groupBy("file_name")
-        .applyInPandasWithState(
-            _update_file, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
-
-
-def flight_rows(changes: DataFrame) -> DataFrame:
-    """The current flight row of each changed file (as in flight_summary)."""
-    return changes.select(
-        "file_name",
-        P.aircraft_from_filename("file_name").alias(S.AIRCRAFT),
-        P.day_from_filename("file_name").alias("name_day"),
-        P.parse_reading_day("first_date_text").alias("first_day"),
-        "n_values",
-        F.when(F.col("n_values") > 0, F.col("sum_values") / F.col("n_values")).alias("flight_avg"),
-    )
-
-
-def day_contributions(changes: DataFrame) -> DataFrame:
-    """Signed contributions of each flight change to the daily averages.
-
-    A flight counts on the day of its first line once it has a usable value;
-    its previous contribution is withdrawn and the new one added.
-    """
-    aircraft = P.aircraft_from_filename("file_name")
+from pyspark.sql import types as T
 
-    def contribution(sign: int, n: str, total: str, date_text: str):
-        day = P.parse_reading_day(date_text)
-        counted = (F.col(n) > 0) & day.isNotNull()
-        return F.when(
-            counted,
-            F.struct(
-                day.alias(S.DAY),
-                F.lit(sign).cast("long").alias("d_flights"),
-                (F.lit(float(sign)) * F.col(total) / F.col(n)).alias("d_avg_sum"),
-                (F.lit(sign) * F.col(n)).cast("long").alias("d_values"),
-                (F.lit(float(sign)) * F.col(total)).alias("d_value_sum"),
-            ),
-        )
+from aeromaint.operators import sensors as SN
 
-    both = F.array(
-        contribution(1, "n_values", "sum_values", "first_date_text"),
-        contribution(-1, "prev_n_values", "prev_sum_values", "prev_first_date_text"),
-    )
-    return (
-        changes.select(aircraft.alias(S.AIRCRAFT), F.explode(both).alias("c"))
-        .where(F.col("c").isNotNull())
-        .select(S.AIRCRAFT, "c.*")
-    )
+LANDED_DAY = "landed_day"
 
 
-def daily_sums(changes: DataFrame) -> DataFrame:
-    """Running per-day sums of flights and flight means (update mode)."""
-    return day_contributions(changes).groupBy(S.AIRCRAFT, S.DAY).agg(
-        F.sum("d_flights").alias("n_flights"),
-        F.sum("d_avg_sum").alias("avg_sum"),
-    )
+def keep_lines(batch: DataFrame, folder: str, batch_id: int) -> None:
+    """Store a micro-batch's lines; a replayed micro-batch replaces its own."""
+    days = batch.withColumn(LANDED_DAY, F.to_date("landed_at"))
+    days.write.mode("overwrite").partitionBy(LANDED_DAY).parquet(f"{folder}/batch_id={batch_id:09d}")
 
 
-def daily_average(sums: DataFrame) -> DataFrame:
-    """SensorAVG from the running sums; days left with no flight drop out."""
-    return sums.where(F.col("n_flights") > 0).select(
-        S.AIRCRAFT, S.DAY, (F.col("avg_sum") / F.col("n_flights")).alias("SensorAVG"), "n_flights"
-    )
+def touched_flights(batch: DataFrame, folder: str) -> DataFrame:
+    """Flight rows, from all their stored lines, of the files in ``batch``."""
+    days = [r[0] for r in batch.select(F.to_date("landed_at")).distinct().collect()]
+    schema = T.StructType([*batch.schema.fields, T.StructField(LANDED_DAY, T.DateType())])
+    stored = batch.sparkSession.read.schema(schema).parquet(folder).where(F.col(LANDED_DAY).isin(days))
+    names = batch.select("file_name").distinct()
+    return SN.flight_summary(stored.join(names, "file_name", "left_semi").select(*batch.columns))

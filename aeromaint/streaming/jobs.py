@@ -9,6 +9,8 @@ folders the caller names.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from aeromaint import schema as S
 from aeromaint.operators import labels as L
 from aeromaint.operators import maintenance as M
 from aeromaint.operators import matrix as MX
+from aeromaint.operators import sensors as SN
 from aeromaint.operators import utilization as U
 from aeromaint.streaming import flights as FL
 
@@ -30,40 +33,38 @@ def change_writer(folder: str):
     return write
 
 
+def _exists(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def latest(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
     """The last change of each key in a change table (empty if none yet)."""
-    try:
-        changes = spark.read.parquet(folder)
-    except Exception:
+    if not _exists(spark, folder):
         return spark.createDataFrame([], schema)
+    changes = spark.read.schema(f"{schema}, {BATCH} int").parquet(folder)
     cols = [c for c in changes.columns if c != BATCH]
     last = changes.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("r"))
     return last.select("r.*")
 
 
-_CORRECTNESS_CHECK = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
-
-
-def run_to_end(stream_df: DataFrame, folder: str, checkpoint: str, mode: str = "update",
-               handler=None, chained: bool = False) -> None:
+def run_to_end(stream_df: DataFrame, checkpoint: str,
+               handle: Callable[[DataFrame, int], None]) -> None:
     """Process everything available now, in micro-batches, then stop.
 
-    ``chained`` marks a query whose aggregation follows the per-file state
-    operator.  Spark's global-watermark check rejects that shape because a
-    downstream operator keyed on event time could drop rows; here the daily
-    sums are keyed on aircraft and day only and carry no event time, so no
-    row can be late for them and the check is lifted for this query.
+    A micro-batch is kept while ``handle`` reads it, so its files are read once.
     """
-    spark = stream_df.sparkSession
-    before = spark.conf.get(_CORRECTNESS_CHECK, "true")
-    if chained:
-        spark.conf.set(_CORRECTNESS_CHECK, "false")
-    try:
-        writer = stream_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-        q = writer.foreachBatch(handler or change_writer(folder)).trigger(availableNow=True).start()
-        q.awaitTermination()
-    finally:
-        spark.conf.set(_CORRECTNESS_CHECK, before)
+    def kept(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    q = (stream_df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(kept)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
 
@@ -72,37 +73,51 @@ FLIGHT_SCHEMA = (
     "file_name string, aircraft_id string, name_day date, first_day date, n_values bigint, "
     "flight_avg double"
 )
-DAILY_SCHEMA = "aircraft_id string, day date, n_flights bigint, avg_sum double"
 MATRIX_SCHEMA = (
     "aircraft_id string, day date, FH double, FC bigint, DM bigint, SensorAVG double, "
     "label string, present boolean"
 )
 
 
+def _flight_handler(folder: str) -> Callable[[DataFrame, int], None]:
+    write = change_writer(f"{folder}/flights")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        FL.keep_lines(batch, f"{folder}/lines", batch_id)
+        write(FL.touched_flights(batch, f"{folder}/lines"), batch_id)
+
+    return handle
+
+
+def current_flights(spark: SparkSession, folder: str) -> DataFrame:
+    return latest(spark, f"{folder}/flights", ["file_name"], FLIGHT_SCHEMA)
+
+
 def flight_summary_stream(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
     """Flight rows kept current while ``lines`` (a stream) is consumed."""
-    run_to_end(FL.flight_rows(FL.flight_changes(lines)), f"{folder}/changes",
-               f"{folder}/checkpoint", mode="append")
-    return latest(spark, f"{folder}/changes", ["file_name"], FLIGHT_SCHEMA)
+    run_to_end(lines, f"{folder}/checkpoint", _flight_handler(folder))
+    return current_flights(spark, folder)
 
 
 def daily_sensor_avg_stream(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
-    """Daily sensor averages kept current while ``lines`` (a stream) is consumed."""
-    run_to_end(FL.daily_sums(FL.flight_changes(lines)), f"{folder}/changes", f"{folder}/checkpoint",
-               chained=True)
-    return FL.daily_average(latest(spark, f"{folder}/changes", S.KEYS, DAILY_SCHEMA))
+    """Daily sensor averages over the flights kept current from ``lines`` (a stream)."""
+    return SN.daily_sensor_avg(flight_summary_stream(spark, lines, folder))
 
 
-def matrix_updates(sums: DataFrame, util: DataFrame, log: DataFrame) -> DataFrame:
-    """Matrix rows of the days whose sensor sums changed; ``present`` is false
-    for a day that has lost its last flight or lacks complete KPIs."""
-    keys = sums.select(*S.KEYS)
-    sensor = FL.daily_average(sums)
+def matrix_updates(spark: SparkSession, names: DataFrame, util: DataFrame, log: DataFrame,
+                   folder: str) -> DataFrame:
+    """Matrix rows of every aircraft-day that the named files belong to or once did.
+
+    ``present`` is false for a day that no longer has a row, as when its only
+    flight turned out to belong to another day.
+    """
+    versions = spark.read.schema(f"{FLIGHT_SCHEMA}, {BATCH} int").parquet(f"{folder}/flights")
+    keys = (SN.dated_flights(versions.join(names, "file_name", "left_semi"))
+            .select(*S.KEYS).distinct())
+    flights = SN.dated_flights(current_flights(spark, folder)).join(keys, S.KEYS, "left_semi")
     kpis = U.daily_kpis(U.lookup_utilization(util, keys))
-    events = M.unscheduled_events(log).join(
-        keys.select(S.AIRCRAFT).distinct(), S.AIRCRAFT, "left_semi"
-    )
-    rows = L.label_keys(MX.join_kpis_sensors(kpis, sensor), events).select(*MX.MATRIX_COLUMNS)
+    features = MX.join_kpis_sensors(kpis, SN.daily_sensor_avg(flights.drop(S.DAY)))
+    rows = L.label_keys(features, M.unscheduled_events(log)).select(*MX.MATRIX_COLUMNS)
     return keys.join(rows, S.KEYS, "left").withColumn("present", F.col(S.LABEL).isNotNull())
 
 
@@ -110,21 +125,15 @@ def build_matrix_stream(spark: SparkSession, lines: DataFrame, util: DataFrame,
                         folder: str) -> DataFrame:
     """The labelled matrix kept current while ``lines`` (a stream) is consumed;
     utilization and the maintenance log are read as tables."""
-    out = f"{folder}/changes"
-    write = change_writer(out)
+    keep_flights, write = _flight_handler(folder), change_writer(f"{folder}/matrix")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read more than once below; keep it so the stateful
-        # part of the micro-batch runs once.
-        batch.persist()
-        try:
-            write(matrix_updates(batch, util, log), batch_id)
-        finally:
-            batch.unpersist()
+        keep_flights(batch, batch_id)
+        names = batch.select("file_name").distinct()
+        write(matrix_updates(spark, names, util, log, folder), batch_id)
 
-    run_to_end(FL.daily_sums(FL.flight_changes(lines)), out, f"{folder}/checkpoint", handler=handle,
-               chained=True)
-    current = latest(spark, out, S.KEYS, MATRIX_SCHEMA)
+    run_to_end(lines, f"{folder}/checkpoint", handle)
+    current = latest(spark, f"{folder}/matrix", S.KEYS, MATRIX_SCHEMA)
     return current.where("present").select(*MX.MATRIX_COLUMNS)
 
 
@@ -132,22 +141,22 @@ def classify_requests_stream(spark: SparkSession, requests: DataFrame, lines: Da
                              util: DataFrame, model: PipelineModel, folder: str) -> DataFrame:
     """Answers to every request of the ``requests`` stream, one per request.
 
-    The model is loaded once by the caller; each micro-batch is answered with
-    the same rules as the batch job and written under its batch id.
+    The caller loads the model once, and the sensor lines are summarised into
+    flights once; each micro-batch is answered with the same rules as the
+    batch job and written under its batch id.
     """
-    from aeromaint.plans.scoring_jobs import classify
+    from aeromaint.plans.scoring_jobs import classify_flights
 
     out = f"{folder}/changes"
     write = change_writer(out)
+    flights_path = f"{folder}/flights-by-name"
+    SN.flight_summary(lines).write.mode("overwrite").parquet(flights_path)
+    flights = spark.read.parquet(flights_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write(classify(batch, lines, util, model), batch_id)
-        finally:
-            batch.unpersist()
+        write(classify_flights(batch, flights, util, model), batch_id)
 
-    run_to_end(requests, out, f"{folder}/checkpoint", mode="append", handler=handle)
+    run_to_end(requests, f"{folder}/checkpoint", handle)
     schema = (
         "requestid bigint, aircraft string, date string, day date, status string, FH double, "
         "FC int, DM int, SensorAVG double, verdict string"
