@@ -103,6 +103,11 @@ def key_hash(seed: int, keys: list[str] | None = None) -> F.Column:
     return F.conv(F.substring(F.md5(F.concat_ws("|", *parts)), 1, 8), 16, 10).cast("long")
 
 
+def row_order(matrix: DataFrame) -> list[str]:
+    """The columns that tell rows apart: the key, or every model column without it."""
+    return S.KEYS if set(S.KEYS) <= set(matrix.columns) else [*S.FEATURES, S.LABEL]
+
+
 def split_threshold(hashed: DataFrame, train_weight: float, hash_col: str = "_u") -> int:
     """The hash value below which a row is for training.
 
@@ -155,8 +160,11 @@ def split_threshold(hashed: DataFrame, train_weight: float, hash_col: str = "_u"
 def split_train_validation(
     matrix: DataFrame, train_weight: float = S.TRAIN_WEIGHT, seed: int = S.DEFAULT_SEED
 ) -> DataFrame:
-    """Adds ``is_train``: a reproducible row split by key hash and seed."""
-    hashed = matrix.withColumn("_u", key_hash(seed))
+    """Adds ``is_train``: a reproducible row split by key hash and seed.
+
+    Rows without the key columns, as in an export, are split by all their values.
+    """
+    hashed = matrix.withColumn("_u", key_hash(seed, row_order(matrix)))
     t = split_threshold(hashed, train_weight)
     return hashed.withColumn("is_train", F.col("_u") < F.lit(t)).drop("_u")
 
@@ -234,12 +242,12 @@ def train_and_validate(matrix: DataFrame, seed: int = S.DEFAULT_SEED,
 def preview_validation(trained: TrainedModel, n: int = 5) -> DataFrame:
     """The first ``n`` validation rows in key order with prediction, indexed
     label and features: a top-k, not a full sort."""
+    order = row_order(trained.validation)
+    keys = [c for c in S.KEYS if c in trained.validation.columns]
     return (
-        trained.validation.select(
-            *S.KEYS, "prediction", F.col(INDEXED_LABEL).alias("indexed_label"), feature_array()
-        )
-        .orderBy(*S.KEYS)
+        trained.validation.orderBy(*order)
         .limit(n)
+        .select(*keys, "prediction", F.col(INDEXED_LABEL).alias("indexed_label"), feature_array())
     )
 
 

@@ -6,9 +6,6 @@ returns a lazy DataFrame.  Nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
-import hashlib
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +20,6 @@ from aeromaint.sources import matrix_csv as CSV
 from aeromaint.sources import tables as T
 from aeromaint.sources import workspace as W
 
-_log = logging.getLogger("aeromaint")
-
-
 # -- sensor files -----------------------------------------------------------
 
 def dedupe_sensor_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,9 +44,9 @@ def pooled_vs_flight_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_sensor_lines(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
     """Write the lines that cannot give a reading, with their reason, to their
-    own table (replacing an earlier one) and return that table.  The usable
+    own table, a new one unless the caller names a folder, and return that table.  The usable
     lines keep flowing through ``SN.usable_sensor_lines``."""
-    out = (out_folder or W.job_folder(spark, f"quarantine/{_tag(folder)}")).rstrip("/")
+    out = (out_folder or W.new_folder(spark, "quarantine")).rstrip("/")
     SN.quarantine_sensor_lines(T.sensor_lines(spark, folder)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -137,25 +131,19 @@ def build_matrix(spark: SparkSession, folder: str, out_folder: str | None = None
     """Build the matrix, store it, export it and report its label counts.
 
     The matrix is written once as a Parquet table under ``out_folder`` (by
-    default a folder of this application under the shared checkpoint
-    folder), the five-column CSV export is written beside it, and both
-    replace what an earlier or interrupted run left there.  The label counts
-    are logged.  Returns the stored table, so callers never recompute the
+    default a new folder under the shared checkpoint folder), with the
+    five-column CSV export and the label counts (``counts``) beside it.  In a
+    folder that the caller names they replace what an earlier run left there.  Returns the stored table, so callers never recompute the
     plan from the sensor lines.
     """
-    out = (out_folder or W.job_folder(spark, f"matrix/{_tag(folder)}")).rstrip("/")
+    out = (out_folder or W.new_folder(spark, "matrix")).rstrip("/")
     matrix_plan(spark, folder).write.mode("overwrite").parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
     CSV.write_matrix_csv(stored, f"{out}/export")
-    counts = {r[S.LABEL]: r["n"] for r in MX.class_counts(stored).collect()}
-    _log.info("matrix rows per label: %s", counts)
+    MX.class_counts(stored).write.mode("overwrite").parquet(f"{out}/counts")
     return stored
 
 
-def _tag(folder: str) -> str:
-    return hashlib.sha1(folder.encode()).hexdigest()[:12]
-
-
 def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return MX.coverage_gaps(daily_kpis(spark, folder), daily_sensor_avg(spark, folder))
 

@@ -12,8 +12,6 @@ saved once and reused by every job that scores with it.
 
 from __future__ import annotations
 
-import hashlib
-import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -25,11 +23,9 @@ from aeromaint.operators import model as MD
 from aeromaint.plans import matrix_jobs as MJ
 from aeromaint.sources import matrix_csv as CSV
 from aeromaint.sources import models as MS
+from aeromaint.sources import tables as T
 from aeromaint.sources import workspace as W
 
-_log = logging.getLogger("aeromaint")
-
-
 @dataclass
 class TrainingRun:
     model: PipelineModel
@@ -39,11 +35,7 @@ class TrainingRun:
     metrics: DataFrame
 
 
-_RUNS: dict[tuple[str, str, int], TrainingRun] = {}
-
-
-def _folder_tag(folder: str) -> str:
-    return hashlib.sha1(folder.encode()).hexdigest()[:12]
+_RUNS: dict[tuple[str, str, str, int], TrainingRun] = {}
 
 
 def checkpointed_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,21 +45,26 @@ def checkpointed_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def train(spark: SparkSession, matrix: DataFrame, model_path: str,
           seed: int = S.DEFAULT_SEED) -> TrainingRun:
-    """Train and validate on ``matrix``, save the model to ``model_path``."""
+    """Train and validate on ``matrix``, save the model to ``model_path``.
+
+    Five validation rows with their predictions are stored beside it, in
+    ``<model_path>-preview``.
+    """
     trained = MD.train_and_validate(matrix, seed)
     metrics = MD.validation_metrics(trained)
     MS.save_model(trained.model, model_path)
-    preview = MD.preview_validation(trained, 5).collect()
-    _log.info("validation predictions: %s", [r.asDict() for r in preview])
+    MD.preview_validation(trained, 5).write.mode("overwrite").parquet(f"{model_path}-preview")
     return TrainingRun(trained.model, model_path, matrix, trained, metrics)
 
 
 def training_run(spark: SparkSession, folder: str, seed: int = S.DEFAULT_SEED) -> TrainingRun:
-    """The training run for ``folder`` in this application, made on first use."""
-    key = (spark.sparkContext.applicationId, folder, seed)
+    """The training run for the tables in ``folder``, made on first use in this
+    application and again once the tables have changed."""
+    tables = [S.SENSOR_LINES, S.UTILIZATION, S.MAINTENANCE_LOG]
+    key = (spark.sparkContext.applicationId, folder, T.contents_tag(spark, folder, tables), seed)
     if key not in _RUNS:
         matrix = checkpointed_matrix(spark, folder)
-        path = f"{W.job_folder(spark, 'models')}/{_folder_tag(folder)}-{seed}"
+        path = W.new_folder(spark, "models")
         _RUNS[key] = train(spark, matrix, path, seed)
     return _RUNS[key]
 
@@ -100,7 +97,11 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_and_validate(spark: SparkSession, folder: str, seed: int = S.DEFAULT_SEED) -> DataFrame:
-    run = training_run(spark, folder, seed)
+    return run_report(spark, training_run(spark, folder, seed))
+
+
+def run_report(spark: SparkSession, run: TrainingRun) -> DataFrame:
+    """One row: rows on each side of the split, validation metrics and the tree's size."""
     tree = MD.tree_of(run.model)
     counts = run.trained.split.agg(
         F.count("*").alias("n_rows"),
@@ -118,6 +119,33 @@ def train_and_validate(spark: SparkSession, folder: str, seed: int = S.DEFAULT_S
     )
 
 
+def train_on_export(spark: SparkSession, export_folder: str, model_path: str,
+                    seed: int = S.DEFAULT_SEED) -> DataFrame:
+    """Train, validate and save the model from an exported matrix folder alone.
+
+    Its rows have no aircraft or day, so they are split by their values: equal
+    rows land on one side, whatever the order of rows or files.  Unusable rows
+    are dropped and counted.  Fewer than two distinct rows leave nothing to
+    validate on, which is an error.
+    """
+    W.checkpoint_root(spark)
+    typed, dropped = MD.load_typed(CSV.read_matrix_csv(spark, export_folder))
+    run = train(spark, typed.checkpoint(), model_path, seed)
+    report = run_report(spark, run)
+    if report.where("n_validation = 0").count():
+        raise ValueError("the export leaves no rows to validate on")
+    return report.select(
+        "n_rows", F.lit(dropped).cast("long").alias("n_dropped"), "n_train", "n_validation", "accuracy",
+        "weighted_recall", "weighted_precision", "tree_depth", "num_nodes")
+
+
+def train_from_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the matrix of ``folder``, then train on nothing but the export."""
+    path = W.new_folder(spark, "exports")
+    CSV.write_matrix_csv(checkpointed_matrix(spark, folder), path)
+    return train_on_export(spark, path, W.new_folder(spark, "models"))
+
+
 def validation_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return training_run(spark, folder).metrics
 
@@ -174,14 +202,14 @@ def tree_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_matrix_csv(spark: SparkSession, folder: str) -> DataFrame:
     matrix = checkpointed_matrix(spark, folder)
-    path = W.job_folder(spark, f"exports/{_folder_tag(folder)}")
+    path = W.new_folder(spark, "exports")
     CSV.write_matrix_csv(matrix, path)
     return CSV.typed_export(CSV.read_matrix_csv(spark, path))
 
 
 def load_matrix_typed(spark: SparkSession, folder: str) -> DataFrame:
     matrix = checkpointed_matrix(spark, folder)
-    path = W.job_folder(spark, f"exports/{_folder_tag(folder)}")
+    path = W.new_folder(spark, "exports")
     CSV.write_matrix_csv(matrix, path)
     typed, _dropped = MD.load_typed(CSV.read_matrix_csv(spark, path))
     return typed

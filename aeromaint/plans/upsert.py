@@ -1,19 +1,16 @@
 """Keep a stored matrix table current as input arrives in batches.
 
-Input arrives in batches keyed by day: the sensor files that landed that
-day, the utilization rows of that day and the maintenance events that
-started that day.  Each batch is merged by key into the stored matrix:
+A batch has an id of the caller's choice and any sensor files, utilization
+rows and maintenance events.  Rows for a day that was merged before simply
+come in a new batch.  Each batch is merged by key into the stored matrix:
 
 * the batch's flights (one row per file; a file lands whole), utilization
-  rows and qualifying events are appended to small keyed stores, one
-  partition per batch, written with overwrite so a re-run replaces rather
-  than appends;
+  rows and qualifying events go to small stores, in partitions of their own,
+  written with overwrite so a re-run replaces rather than appends;
 * the keys the batch can change are found: the aircraft-days of its
   flights and utilization rows, and the eight days up to each new event;
 * those keys are recomputed from the stores, reading only the months they
-  fall in (the flight and utilization stores are partitioned by month and
-  batch), and the new table version is the previous one without those keys
-  plus their recomputed rows;
+  fall in, and only these months of the table are written anew;
 * a marker file records the batch as merged.  A merged batch is skipped
   when met again, and a stopped run resumes after the last merged batch.
 
@@ -24,7 +21,10 @@ nothing outside it is touched.
 from __future__ import annotations
 
 import datetime
-import os
+import hashlib
+from collections.abc import Callable
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,16 +39,32 @@ from aeromaint.sources import tables as T
 from aeromaint.sources import workspace as W
 
 
-def batch_days(lines: DataFrame, util: DataFrame, log: DataFrame) -> list[datetime.date]:
-    """All batch days present in the input, in order (one per calendar day)."""
-    days = (
-        lines.select(F.to_date("landed_at").alias("d"))
-        .unionByName(util.select(F.col("timeid").alias("d")))
-        .unionByName(log.select(F.to_date("starttime").alias("d")))
-        .distinct()
-        .collect()
+MATRIX_SCHEMA = ("aircraft_id string, day date, FH double, FC bigint, DM bigint, "
+                 "SensorAVG double, label string")
+
+
+def day_batches(lines: DataFrame, util: DataFrame, log: DataFrame) -> dict[datetime.date, str]:
+    """All days present in the input, in order, each with a digest of its rows."""
+    def hashed(df: DataFrame, day: F.Column) -> DataFrame:
+        return df.select(day.alias("d"), F.xxhash64(*df.columns).cast("decimal(38,0)").alias("h"))
+
+    rows = (
+        hashed(lines, F.to_date("landed_at"))
+        .unionByName(hashed(util, F.col("timeid")))
+        .unionByName(hashed(log, F.to_date("starttime")))
+        .where("d is not null").groupBy("d").agg(F.count("*").alias("n"), F.sum("h").alias("h")).collect()
     )
-    return sorted(r["d"] for r in days if r["d"] is not None)
+    return {r["d"]: hashlib.sha256(f"{r['n']} {r['h']}".encode()).hexdigest()[:16]
+            for r in sorted(rows, key=lambda r: r["d"])}
+
+
+class Merged(NamedTuple):
+    """A merged batch: the table version it led to, its number in the stores, its rows' digest."""
+
+    version: int
+    number: int
+    digest: str
+    batch_id: str
 
 
 class MatrixStore:
@@ -63,45 +79,45 @@ class MatrixStore:
     def _store(self, name: str) -> str:
         return f"{self.root}/stores/{name}"
 
-    def _version(self, n: int) -> str:
-        return f"{self.root}/matrix/v{n:06d}"
-
-    def _marker(self, n: int, day: datetime.date) -> str:
-        return f"{self.root}/merged/{n:06d}_{day.isoformat()}"
-
-
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(self.root)
         return p.getFileSystem(conf), jvm
 
-    # batch log
-    def merged(self) -> list[tuple[int, datetime.date]]:
+    def _names(self, folder: str) -> list[str]:
         fs, jvm = self._fs()
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/merged")
-        if not fs.exists(folder):
-            return []
-        out = []
-        for st in fs.listStatus(folder):
-            name = st.getPath().getName()
-            n, d = name.split("_", 1)
-            out.append((int(n), datetime.date.fromisoformat(d)))
-        return sorted(out)
-
-    def _mark(self, n: int, day: datetime.date) -> None:
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}")
+        return sorted(st.getPath().getName() for st in fs.listStatus(path)) if fs.exists(path) else []
+
+    def _mark(self, folder: str, name: str) -> None:
         fs, jvm = self._fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(self._marker(n, day)), True).close()
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}/{name}"), True).close()
+
+    # batch log
+    def merged(self) -> dict[str, Merged]:
+        """The last merge of every batch, by its id, in order of merging."""
+        found = {}
+        for name in self._names("merged"):
+            version, number, digest, batch_id = name.split("_", 3)
+            found[unquote(batch_id)] = Merged(int(version), int(number), digest, unquote(batch_id))
+        return found
 
     # tables
-    def current(self) -> DataFrame:
-        done = self.merged()
-        if not done:
-            return self.spark.createDataFrame(
-                [], "aircraft_id string, day date, FH double, FC bigint, DM bigint, "
-                    "SensorAVG double, label string"
-            )
-        return self.spark.read.parquet(self._version(done[-1][0]))
+    def current(self, months: list[datetime.date] | None = None) -> DataFrame:
+        """The stored matrix, or only some months of it."""
+        last = max((m.version for m in self.merged().values()), default=0)
+        newest = {}
+        for name in self._names("months"):
+            version, month = name.split("_")
+            if int(version) <= last and (months is None or datetime.date.fromisoformat(month) in months):
+                newest[month] = int(version)
+        held = {version: set(self._names(f"matrix/v{version:06d}")) for version in set(newest.values())}
+        paths = [f"{self.root}/matrix/v{version:06d}/month={month}" for month, version in newest.items()
+                 if f"month={month}" in held[version]]
+        if not paths:
+            return self.spark.createDataFrame([], MATRIX_SCHEMA)
+        return self.spark.read.schema(MATRIX_SCHEMA).parquet(*paths)
 
     def _append(self, name: str, df: DataFrame, batch: F.Column, numbers: list[int],
                 month: F.Column | None = None) -> DataFrame:
@@ -136,23 +152,30 @@ class MatrixStore:
             store = store.where(F.col("month").isin(months))
         return store
 
-    def merge(self, batches: list[tuple[int, datetime.date]], lines: DataFrame, util: DataFrame,
-              log: DataFrame, horizon_days: int = S.HORIZON_DAYS) -> None:
-        """Merge consecutive batches (number, day) in one step.
+    def merge(self, batches: dict[str, str], lines: DataFrame, util: DataFrame, log: DataFrame,
+              number_of_day: Callable[[dict[str, int]], Callable[[F.Column], F.Column]],
+              horizon_days: int = S.HORIZON_DAYS) -> None:
+        """Merge batches (id: digest) in one step; the inputs hold exactly their rows.
 
-        The inputs hold the rows of exactly those batch days.  Every batch
-        keeps its own store partition and its own marker, so merging a
-        backlog in steps of any size leaves the same stores and table.
+        ``number_of_day`` turns the batches' numbers into an expression that
+        gives a row's number from its day.  A batch merged before keeps its
+        number, and its new rows replace the old ones, which must be among them.
         """
-        numbers = [n for n, _ in batches]
-        by_day = F.create_map(*[x for n, d in batches for x in (F.lit(d), F.lit(n))])
+        known = self.merged()
+        free = max((m.number for m in known.values()), default=-1) + 1
+        by_id = {}
+        for batch_id in batches:
+            by_id[batch_id] = known[batch_id].number if batch_id in known else free
+            free += batch_id not in known
+        numbers, number = list(by_id.values()), number_of_day(by_id)
+        version = max((m.version for m in known.values()), default=0) + 1
         flights = self._append(
             "flights",
             SN.flight_profile(lines).select(*SN.FLIGHT_COLUMNS, F.to_date("landed_at").alias("_d")),
-            by_day[F.col("_d")], numbers, month=F.trunc("first_day", "month"))
-        util_b = self._append("utilization", U.coerce_utilization(util), by_day[F.col(S.DAY)], numbers,
+            number(F.col("_d")), numbers, month=F.trunc("first_day", "month"))
+        util_b = self._append("utilization", U.coerce_utilization(util), number(F.col(S.DAY)), numbers,
                               month=F.trunc(S.DAY, "month"))
-        events = self._append("events", M.unscheduled_events(log), by_day[F.col("event_day")], numbers)
+        events = self._append("events", M.unscheduled_events(log), number(F.col("event_day")), numbers)
 
         touched = (
             SN.dated_flights(flights).select(S.AIRCRAFT, S.DAY)
@@ -166,7 +189,7 @@ class MatrixStore:
             .distinct()
         )
         # Only the months the batch touches are read from the keyed stores.
-        months = [r[0] for r in touched.select(F.trunc(S.DAY, "month")).distinct().collect()]
+        months = sorted(r[0] for r in touched.select(F.trunc(S.DAY, "month")).distinct().collect())
         all_flights = (
             self._read_store("flights", months).drop("batch", "month", "_d").dropDuplicates(["file_name"])
         )
@@ -181,13 +204,28 @@ class MatrixStore:
             .agg(F.sum("fh").alias("FH"), F.sum("fc").alias("FC"), F.sum("dm").alias("DM"))
         )
         fresh = L.label_keys(MX.join_kpis_sensors(kpis, sensor), all_events, horizon_days)
-        previous = self.current()
-        table = previous.join(touched, S.KEYS, "left_anti").unionByName(
+        table = self.current(months).join(touched, S.KEYS, "left_anti").unionByName(
             fresh.select(*MX.MATRIX_COLUMNS)
         )
-        table.write.mode("overwrite").parquet(self._version(numbers[-1]))
-        for n, day in batches:
-            self._mark(n, day)
+        table.withColumn("month", F.trunc(S.DAY, "month")).write.mode("overwrite").partitionBy("month").parquet(
+            f"{self.root}/matrix/v{version:06d}")
+        for month in months:
+            self._mark("months", f"{version:06d}_{month.isoformat()}")
+        for batch_id, digest in batches.items():
+            self._mark("merged", f"{version:06d}_{by_id[batch_id]:06d}_{digest}_{quote(batch_id, safe='')}")
+
+
+def merge_batch(spark: SparkSession, batch_id: str, lines: DataFrame, util: DataFrame, log: DataFrame,
+                root: str, horizon_days: int = S.HORIZON_DAYS) -> DataFrame:
+    """Merge one batch, of rows of any days, into the store at ``root``; returns the table.
+
+    An id that was merged before changes nothing.
+    """
+    store = MatrixStore(spark, root)
+    if batch_id not in store.merged():
+        store.merge({batch_id: "given"}, lines, util, log,
+                    lambda by_id: lambda day: F.lit(by_id[batch_id]), horizon_days)
+    return store.current()
 
 
 def _days_between(col: str, first: datetime.date, last: datetime.date):
@@ -198,26 +236,32 @@ def _days_between(col: str, first: datetime.date, last: datetime.date):
 
 def upsert_batches(spark: SparkSession, lines: DataFrame, util: DataFrame, log: DataFrame,
                    root: str, horizon_days: int = S.HORIZON_DAYS, catch_up: int = 1) -> DataFrame:
-    """Merge every batch day of the input into the store at ``root``, in order,
-    resuming after the last merged batch; returns the table after the last.
+    """Merge the input, one batch per day, into the store at ``root``; returns the table.
 
-    ``catch_up`` is how many pending batches one merge may take when a
-    backlog is waiting; 1 merges them one at a time.
+    The input holds all rows received so far.  Days whose rows were merged are
+    skipped; a day that has gained rows since is merged again.  ``catch_up`` is
+    how many waiting batches one merge may take; 1 merges them one at a time.
     """
     store = MatrixStore(spark, root)
-    days = batch_days(lines, util, log)
-    done = {d for _, d in store.merged()}
-    pending = [(n, d) for n, d in enumerate(days) if d not in done]
+    done = store.merged()
+    pending = [(day, digest) for day, digest in day_batches(lines, util, log).items()
+               if day.isoformat() not in done or done[day.isoformat()].digest != digest]
     for i in range(0, len(pending), max(catch_up, 1)):
-        group = pending[i:i + max(catch_up, 1)]
-        first, last = group[0][1], group[-1][1]
-        wanted = [d for _, d in group]
+        group = dict(pending[i:i + max(catch_up, 1)])
+        wanted = list(group)
+        first, last = wanted[0], wanted[-1]
+
+        def number_of_day(by_id: dict[str, int]) -> Callable[[F.Column], F.Column]:
+            numbers = F.create_map(*[F.lit(x) for day in wanted for x in (day, by_id[day.isoformat()])])
+            return lambda day: numbers[day]
+
         store.merge(
-            group,
+            {day.isoformat(): digest for day, digest in group.items()},
             lines.where(_days_between("landed_at", first, last)
                         & F.to_date("landed_at").isin(wanted)),
             util.where(F.col("timeid").isin(wanted)),
             log.where(_days_between("starttime", first, last) & F.to_date("starttime").isin(wanted)),
+            number_of_day,
             horizon_days,
         )
     return store.current()
@@ -228,7 +272,8 @@ BACKLOG_STEP = 31
 
 
 def upsert_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    root = W.job_folder(spark, "upsert") + "/" + os.path.basename(folder.rstrip("/"))
+    """The matrix of the tables in ``folder``, kept in a store of this application."""
+    root = W.job_folder(spark, "upsert") + "/" + hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
     return upsert_batches(
         spark, T.sensor_lines(spark, folder), T.utilization(spark, folder),
         T.maintenance_log(spark, folder), root, catch_up=BACKLOG_STEP,

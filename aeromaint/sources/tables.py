@@ -7,6 +7,8 @@ the Parquet reader by Catalyst.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromaint import schema as S
@@ -37,3 +39,26 @@ def maintenance_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def scoring_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, S.REQUESTS)
+
+
+def contents_tag(spark: SparkSession, folder: str, names: list[str]) -> str:
+    """A digest of the named tables' files: their paths, sizes and times of change.
+
+    Equal tags mean that nothing was written in between, so results made from
+    the tables still hold.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha256()
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        store = path.getFileSystem(conf)
+        found = []
+        waiting = [path]
+        while waiting:
+            for status in store.listStatus(waiting.pop()):
+                if status.isDirectory():
+                    waiting.append(status.getPath())
+                else:
+                    found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        digest.update(repr((name, sorted(found))).encode())
+    return digest.hexdigest()[:16]

@@ -63,3 +63,34 @@ def test_preview_is_part_of_the_validation_side(spark, folder):
     preview = MO.preview_predictions(spark, folder).collect()
     assert len(preview) == 5
     assert all(split[(r["aircraft_id"], r["day"])] is False for r in preview)
+
+
+def _copy_tables(spark, source, target, rows_of_utilization=None):
+    for name in ("sensor_lines", "aircraftutilization", "maintenanceevents"):
+        table = spark.read.parquet(f"{source}/{name}.parquet")
+        if name == "aircraftutilization" and rows_of_utilization:
+            table = table.where(rows_of_utilization)
+        table.write.mode("overwrite").parquet(f"{target}/{name}.parquet")
+
+
+def test_training_follows_changed_tables_and_earlier_results_stay(spark, data_root, scratch_dir):
+    source = f"{data_root}/sf0.001"
+    _copy_tables(spark, source, scratch_dir, "month(timeid) < 7")
+    exported = MO.export_matrix_csv(spark, scratch_dir)
+    before = MO.train_and_validate(spark, scratch_dir).first()["n_rows"]
+    _copy_tables(spark, source, scratch_dir)
+    MO.load_matrix_typed(spark, scratch_dir)
+    after = MO.train_and_validate(spark, scratch_dir).first()["n_rows"]
+    assert exported.count() == before < after
+
+
+def test_training_from_an_export_with_repeated_rows(spark, scratch_dir):
+    rows = [(float(i % 9), i % 5, i % 3, i / 7, "Maintenance" if i % 9 > 5 else "NonMaintenance") for i in range(1200)]
+    rows = rows + rows[:100] + [(float("nan"), 1, 1, 1.0, "Maintenance")]
+    frame = spark.createDataFrame(rows, "FH double, FC int, DM int, SensorAVG double, label string")
+    frame.write.csv(f"{scratch_dir}/export", header=True)
+    report = MO.train_on_export(spark, f"{scratch_dir}/export", f"{scratch_dir}/model").first()
+    assert (report["n_rows"], report["n_dropped"]) == (1300, 1)
+    assert report["n_train"] + report["n_validation"] == 1300
+    assert abs(report["n_train"] / 1300 - 0.7) < 0.05
+    assert report["accuracy"] > 0.95

@@ -81,3 +81,10 @@ def test_name_day_token_round_trips(spark):
         F.date_add(F.lit(dt.date(1969, 1, 1)), F.col("id").cast("int")).alias("d"))
     names = days.select("d", F.concat(P.day_token("d"), F.lit("-AAA-BBB-1000-XY-AAA.csv")).alias("n"))
     assert names.where(P.day_from_filename("n") != F.col("d")).count() == 0
+
+
+def test_line_breaks_and_overflowing_numbers_are_refused(spark):
+    rows = spark.createDataFrame([("01-03-15\n", "9" * 400), ("01-03-15", " 1.5")], "day string, value string")
+    got = rows.select(P.parse_request_day("day"), P.usable_value("value")).collect()
+    assert tuple(got[0]) == (None, None)
+    assert str(got[1][0]) == "2015-03-01" and got[1][1] == 1.5
