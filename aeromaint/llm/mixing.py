@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from aeromaint.llm.prefix_sums import running_total, slices_for
 from aeromaint.llm.tables import stored
 
+FEW_SOURCES = 50_000  # up to here the plan of the sources goes to every executor
 WAYS = 16  # the interval is cut into so many parts each time
 
 
@@ -107,13 +108,15 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str =
         mixture.weights.select("source", "weight", "passes"), "source", "left").select(
         F.col("source").alias("_source"), F.col("tokens").alias("_tokens"),
         F.coalesce("weight", F.lit(0.0)).alias("_weight"), F.coalesce("passes", F.lit(1.0)).alias("_passes"))
-    rows = per_source.agg(F.sum("rows")).first()[0] or 0
+    size = per_source.agg(F.sum("rows").alias("rows"), F.count("*").alias("sources")).first()
+    if size["sources"] <= FEW_SOURCES:
+        plan = F.broadcast(plan)
 
     almost = 1e-9  # a pass that rounding alone begins is none
     copies = known.join(plan, "_source").withColumn("pass", F.explode(F.sequence(
         F.lit(0), F.greatest(F.ceil(F.col("_passes") - almost).cast("int") - 1, F.lit(0)))))
     placed = running_total(copies, ["_source", "pass"], F.xxhash64("pass", id_column, text_column),
-                           F.col("n_tokens"), "_before", slices_for(rows))
+                           F.col("n_tokens"), "_before", slices_for(size["rows"] or 0))
     at = F.col("pass") * F.col("_tokens") + F.col("_before")
     block = F.when(F.col("_weight") > 0, F.floor(at / (F.col("_weight") * block_tokens))).otherwise(F.lit(0))
     return placed.where(
