@@ -55,7 +55,7 @@ class _Words(dict):
 class TextEncoder:
     """Encodes texts with one ``tokenizers`` file; keep one per process."""
 
-    def __init__(self, definition: bytes, remembered: int = 900_000) -> None:
+    def __init__(self, definition: bytes, remembered: int = 600_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
