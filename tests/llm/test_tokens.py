@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from aeromaint.llm import packing, records, token_counts
 from aeromaint.llm.encoding import read_definition, text_encoder
