@@ -392,3 +392,68 @@ SELECT r.requestid, r.aircraft, r.day, r.requested_at, coalesce(u.n_files, 0) AS
        u.newest_landing,
        CAST(trunc(epoch_us(r.requested_at - u.newest_landing) / 1000000) AS BIGINT) AS margin_seconds
 FROM req r LEFT JOIN used u ON u.aircraft_id = r.aircraft AND u.day = r.day"""
+
+FLIGHT_ANOMALIES = "WITH " + _FLIGHTS + """,
+dated AS (SELECT * FROM flights WHERE first_day IS NOT NULL AND flight_avg IS NOT NULL),
+earlier AS (
+    SELECT f.file_name, count(b.file_name) AS n_before, avg(b.flight_avg) AS mean_before,
+           CASE WHEN stddev_samp(b.flight_avg) < 1e-6 THEN 0 ELSE stddev_samp(b.flight_avg) END AS sd_before
+    FROM dated f LEFT JOIN dated b
+      ON b.aircraft_id = f.aircraft_id AND f.first_day - b.first_day BETWEEN 1 AND 30
+    GROUP BY f.file_name
+)
+SELECT f.file_name, f.aircraft_id, f.first_day, f.flight_avg, n_before, mean_before, sd_before,
+       CASE WHEN sd_before > 0 THEN (f.flight_avg - mean_before) / sd_before END AS deviation
+FROM dated f JOIN earlier USING (file_name)"""
+
+HISTORY_FEATURES = "WITH " + _MATRIX + """,
+used AS (
+    SELECT j.aircraft_id, j.day,
+           sum(k.FH) FILTER (j.day - k.day < 7) AS fh_7, sum(k.FH) AS fh_30,
+           CAST(sum(k.FC) FILTER (j.day - k.day < 7) AS BIGINT) AS fc_7, CAST(sum(k.FC) AS BIGINT) AS fc_30,
+           CAST(sum(k.DM) FILTER (j.day - k.day < 7) AS BIGINT) AS dm_7, CAST(sum(k.DM) AS BIGINT) AS dm_30
+    FROM joined j JOIN kpis k ON k.aircraft_id = j.aircraft_id AND j.day - k.day BETWEEN 0 AND 29
+    GROUP BY j.aircraft_id, j.day
+),
+sensed AS (
+    SELECT j.aircraft_id, j.day,
+           avg(s.SensorAVG) FILTER (j.day - s.day < 7) AS sensor_7, avg(s.SensorAVG) AS sensor_30
+    FROM joined j JOIN sensor_days s ON s.aircraft_id = j.aircraft_id AND j.day - s.day BETWEEN 0 AND 29
+    GROUP BY j.aircraft_id, j.day
+),
+since AS (
+    SELECT j.aircraft_id, j.day, CAST(j.day - max(e.event_day) AS INTEGER) AS days_since_event
+    FROM joined j LEFT JOIN events e ON e.aircraft_id = j.aircraft_id AND e.event_day < j.day
+    GROUP BY j.aircraft_id, j.day
+)
+SELECT aircraft_id, day, fh_7, fh_30, fc_7, fc_30, dm_7, dm_30, sensor_7, sensor_30, days_since_event
+FROM used JOIN sensed USING (aircraft_id, day) JOIN since USING (aircraft_id, day)"""
+
+MONTHLY_RELIABILITY = "WITH " + _EVENTS + """,
+used AS (
+    SELECT aircraftid AS aircraft_id, CAST(date_trunc('month', timeid) AS DATE) AS month,
+           CAST(sum(flighthours) AS DOUBLE) AS fh, CAST(sum(trunc(flightcycles)) AS BIGINT) AS fc,
+           CAST(sum(delays) AS BIGINT) AS delays, CAST(sum(cancellations) AS BIGINT) AS cancellations
+    FROM aircraftutilization GROUP BY ALL
+),
+worked AS (
+    SELECT aircraft_id, CAST(date_trunc('month', event_day) AS DATE) AS month,
+           count(DISTINCT maintenanceid) AS n
+    FROM events GROUP BY ALL
+)
+SELECT aircraft_id, month, fh, fc, delays, cancellations, coalesce(n, 0) AS n_events,
+       CASE WHEN fh > 0 THEN 1000 * coalesce(n, 0) / fh END AS events_per_1000_fh,
+       CASE WHEN fc > 0 THEN 100 * delays / fc END AS delays_per_100_fc
+FROM used FULL JOIN worked USING (aircraft_id, month)"""
+
+EVENT_LEADUP = "WITH " + _MATRIX + """,
+usual AS (SELECT aircraft_id, avg(SensorAVG) AS usual FROM matrix GROUP BY aircraft_id),
+pairs AS (
+    SELECT e.event_day - m.day AS days_before, m.*, u.usual
+    FROM (SELECT DISTINCT maintenanceid, aircraft_id, event_day FROM events) e
+    JOIN matrix m ON m.aircraft_id = e.aircraft_id AND e.event_day - m.day BETWEEN 0 AND 30
+    JOIN usual u ON u.aircraft_id = m.aircraft_id
+)
+SELECT CAST(r.range AS INTEGER) AS days_before, count(p.day) AS n_pairs, avg(SensorAVG) AS mean_sensor,
+       avg(usual) AS usual_sensor, avg(FH) AS mean_fh, avg(FC) AS mean_fc, avg(DM) AS mean_dm
+FROM range(0, 31) r LEFT JOIN pairs p ON p.days_before = r.range GROUP BY r.range"""

@@ -7,6 +7,7 @@ from aeromaint.plans import model_jobs as MO
 from aeromaint.plans import reference_sql as R
 from aeromaint.plans import scoring_jobs as SJ
 from aeromaint.plans import source_jobs as SO
+from aeromaint.plans import trend_jobs as TJ
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -53,6 +54,10 @@ CASES = {
     "lookup_request_utilization": (SJ.lookup_request_utilization, R.REQUESTED_UTILIZATION_ROWS),
     "sensor_readings_for_requests": (SJ.sensor_readings_for_requests, R.REQUESTED_FLIGHTS),
     "request_data_freshness": (SJ.request_data_freshness, R.REQUEST_DATA_FRESHNESS),
+    "flight_anomalies": (TJ.flight_anomalies, R.FLIGHT_ANOMALIES),
+    "history_features": (TJ.history_features, R.HISTORY_FEATURES),
+    "monthly_reliability": (TJ.monthly_reliability, R.MONTHLY_RELIABILITY),
+    "event_leadup": (TJ.event_leadup, R.EVENT_LEADUP),
 }
 
 
