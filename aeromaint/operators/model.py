@@ -171,6 +171,15 @@ def split_train_validation(
 
 # -- training and scoring ----------------------------------------------------------
 
+ROWS_PER_PARTITION = 500_000
+
+
+def laid_out_by_key(rows: DataFrame, n_rows: int) -> DataFrame:
+    """``rows`` in an order that depends on their keys alone, so that equal rows
+    give equal trees however they were stored."""
+    return rows.repartition(1 + n_rows // ROWS_PER_PARTITION, *S.KEYS).sortWithinPartitions(*S.KEYS)
+
+
 def fit_model(train: DataFrame, indexer: StringIndexerModel, seed: int = S.DEFAULT_SEED,
               **tree_params) -> PipelineModel:
     """Fit the tree on the training rows; returns assembler, indexer, tree, decoder."""

@@ -51,7 +51,7 @@ def requested_keys(requests: DataFrame) -> DataFrame:
 def lines_for_keys(lines: DataFrame, keys: DataFrame) -> DataFrame:
     """Only the lines of sensor files named for one of the (aircraft_id, day) keys.
 
-    The match is on the name's aircraft and ddmmyy token, before any parsing,
+    A listing of files will do as well: only ``file_name`` is looked at.  The match is on the name's aircraft and ddmmyy token, before any parsing,
     so lines of other files are dropped right after the scan.
     """
     tokens = keys.select(
@@ -76,6 +76,16 @@ def requested_kpis(util: DataFrame, keys: DataFrame) -> DataFrame:
     return U.daily_kpis(U.lookup_utilization(util, keys))
 
 
+def on_requested_days(util: DataFrame, keys: DataFrame) -> DataFrame:
+    """Utilization rows of the days asked for.
+
+    The days, at most as many as the calendar has, become a plain filter that a
+    database or a Parquet scan applies itself; joins then see to the aircraft.
+    """
+    days = [row[S.DAY] for row in keys.select(S.DAY).distinct().collect()]
+    return util.where(F.col("timeid").isin(days))
+
+
 def key_features(keys: DataFrame, kpis: DataFrame, name_day_flights: DataFrame) -> DataFrame:
     """KPI sums and name-day sensor mean for each (aircraft_id, day) key."""
     sensor = SN.daily_sensor_avg(name_day_flights, day_from="name_day").select(

@@ -24,8 +24,6 @@ from aeromaint.plans import matrix_jobs as MJ
 from aeromaint.sources import tables as T
 from aeromaint.sources import workspace as W
 
-ROWS_PER_PARTITION = 500_000
-
 
 @dataclass
 class Backtest:
@@ -47,7 +45,7 @@ def past_model(matrix: DataFrame, month: dt.date, n_train: int) -> PipelineModel
     the matrix is stored, never changes the tree.
     """
     past = matrix.where(F.col(S.DAY) < F.lit(month - dt.timedelta(days=S.HORIZON_DAYS)))
-    rows = past.repartition(1 + n_train // ROWS_PER_PARTITION, *S.KEYS).sortWithinPartitions(*S.KEYS)
+    rows = MD.laid_out_by_key(past, n_train)
     return MD.fit_model(rows, MD.fit_label_indexer(rows))
 
 

@@ -14,6 +14,7 @@ from aeromaint.operators import scoring as SC
 from aeromaint.operators import sensors as SN
 from aeromaint.operators import utilization as U
 from aeromaint.plans import model_jobs as MJ
+from aeromaint.sources import sensor_files as SF
 from aeromaint.sources import tables as T
 from aeromaint.sources import workspace as W
 
@@ -68,6 +69,16 @@ def classify_flights(requests: DataFrame, flights: DataFrame, util: DataFrame, m
     return result
 
 
+def classify_from_files(requests: DataFrame, sensor_folder: str, util: DataFrame, model: PipelineModel,
+                        glob: str = "*.csv") -> DataFrame:
+    """``classify_flights`` from a folder of sensor files: only files named for a
+    requested aircraft and day are opened, only utilization of requested days is fetched."""
+    keys = SC.requested_keys(requests)
+    listed = SC.lines_for_keys(SF.list_sensor_files(requests.sparkSession, sensor_folder, glob), keys)
+    flights = SN.flight_summary(SF.read_listed_files(listed, sensor_folder))
+    return classify_flights(requests, flights, SC.on_requested_days(util, keys), model)
+
+
 def classify_day(lines: DataFrame, util: DataFrame, model: PipelineModel,
                  day: datetime.date) -> DataFrame:
     """Every aircraft that can be scored on ``day``, with its verdict.

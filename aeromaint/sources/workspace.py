@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -42,3 +43,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def job_folder(spark: SparkSession, purpose: str) -> str:
     """A folder name under the shared root that is stable within this application."""
     return f"{checkpoint_root(spark)}/aeromaint/{purpose}/{spark.sparkContext.applicationId}"
+
+
+def file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``folder`` and its path there, for tasks that open single files."""
+    local = folder.startswith("file:/") and not folder.startswith("file://")  # as Hadoop writes it
+    return fs.FileSystem.from_uri(folder.replace("file:", "file://", 1) if local else folder)
