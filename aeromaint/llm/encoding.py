@@ -26,10 +26,13 @@ import pyarrow.compute as pc
 # A space is a stable boundary unless it stands between white space, or
 # between white space and the end of the text.
 _BOUNDARY = re.compile(r" (?=\S)|(?<=\S) ")
-_INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
+# Written from the space on, which the search then jumps to.
+_INNER_SPACE = re.compile(r" (?=\s|\Z)(?<=\s )")
 _LONGEST_REMEMBERED = 64
 # Latin letters, then ASCII punctuation other than the apostrophe.
 _LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+# A line break between two characters that are not white space is a word of its own.
+_LINE_BREAK = re.compile(r"(\S+)\n(\S+)")
 # Byte-level vocabularies write bytes as characters: printable ones as they
 # are in Latin-1, the others as the characters from U+0100 on.
 _UNPRINTABLE = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
@@ -73,6 +76,7 @@ class TextEncoder:
         self._special = [token["content"] for token in spec.get("added_tokens") or []]
         self._model = self.tokenizer.model
         self._marks = functools.lru_cache(maxsize=10_000)(self._merged)
+        self._line_break = self.encode_whole(["\n"])[0]
         self._remembered = remembered
         self._words = _Words(self._stretch)
 
@@ -109,22 +113,25 @@ class TextEncoder:
         """Ids of a stretch with ``before`` put in front of it.
 
         Letters with punctuation after them are two words to the tokenizer,
-        so they go straight to its merge rules; all else is encoded as text.
+        so they go straight to its merge rules, on both sides of a line break
+        too; all else is encoded as text.
         """
         if match := _LETTERS.fullmatch(stretch):
             letters, marks = match.groups()
             if not marks:
-                return self._merged(before + letters)
+                return self._merged(letters, before)
             known = self._words.get(letters) if before else None
-            return (known or self._merged(before + letters)) + self._marks(marks)
+            return (known or self._merged(letters, before)) + self._marks(marks)
+        if match := _LINE_BREAK.fullmatch(stretch):
+            last, first = match.groups()
+            return self._stretch(last, before) + self._line_break + self._stretch(first, "")
         return self.encode_whole([before + stretch])[0]
 
-    def _merged(self, word: str) -> bytes:
-        """Ids of one word, which the tokenizer would not cut further."""
-        if word.isascii():
-            written = word.replace(" ", _BYTE_CHARACTERS[32])
-        else:
-            written = word.encode().decode("latin-1").translate(_TO_BYTE_CHARACTERS)
+    def _merged(self, word: str, before: str = "") -> bytes:
+        """Ids of one word, which the tokenizer would not cut further, with ``before`` in front."""
+        written = word if word.isascii() else word.encode().decode("latin-1").translate(_TO_BYTE_CHARACTERS)
+        if before:
+            written = _BYTE_CHARACTERS[32] + written
         ids = [token.id for token in self._model.tokenize(written)]
         return _PACK[len(ids)](*ids) if len(ids) < len(_PACK) else struct.pack(f"<{len(ids)}I", *ids)
 
