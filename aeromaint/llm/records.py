@@ -27,11 +27,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeromaint.llm.encoding import encoded, read_definition
+from aeromaint.sources.workspace import file_system
 
 MASK_DELTA = 0xA282EAD8
 INDEX = "index"
@@ -78,11 +78,6 @@ def document_ids(record: bytes, id_bytes: int) -> tuple[int, np.ndarray]:
     return _DOCUMENT.unpack_from(payload)[0], np.frombuffer(payload, f"<u{id_bytes}", offset=8)
 
 
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    local = folder.startswith("file:/") and not folder.startswith("file://")  # as Hadoop writes it
-    return fs.FileSystem.from_uri(folder.replace("file:", "file://", 1) if local else folder)
-
-
 def write_records(docs: DataFrame, folder: str, tokenizer_path: str, id_column: str = "doc_id",
                   text_column: str = "text", end_id: int = 2) -> None:
     """Encode ``docs`` and write them under ``folder``, which executors share.
@@ -104,7 +99,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, id_column:
         place, tokens, number = 0, 0, 0
         for batch, all_ids in encoded(batches, definition.value, end_id):
             if out is None:
-                store, root = _file_system(folder)
+                store, root = file_system(folder)
                 file_number = batch.column("file_number")[0].as_py()
                 name = f"part-{file_number:05d}-{uuid.uuid4().hex}.records"
                 store.create_dir(root, recursive=True)
@@ -143,7 +138,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("before") + F.col("start_in_file")).alias("start"))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _file_system(folder)
+        store, root = file_system(folder)
         name, source = None, None
         for batch in batches:
             for begin in range(0, len(batch), 500):
