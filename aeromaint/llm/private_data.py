@@ -39,7 +39,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _URL_REST = re.compile(r"[^\s<>\"'`|]+")
-_ACCOUNT_REST = re.compile(r"[\"']?\s{0,3}[:=#]?\s{0,3}[\"']?([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,63})")
+_TO_VALUE = re.compile(r"[\"']?\s{0,3}[:=#]?\s{0,3}([\"']?)")
+_IBAN = re.compile(r"[A-Z]{2}[ -]?[0-9][ -]?[0-9](?:[ -]?[A-Z0-9]){11,30}")
+# The first word of a value, by the quote before it.
+_VALUE_WORD = {"": re.compile(r"(?![(\[{])[^\s<>\"'`|]+"), '"': re.compile(r'[^\s"]+'), "'": re.compile(r"[^\s']+")}
+_TO_QUOTE = {'"': re.compile(r'[^"\n]*+(?=")'), "'": re.compile(r"[^'\n]*+(?=')")}
 _LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 
@@ -95,20 +99,48 @@ def _url(text: str, start: int, rest: int) -> Span | None:
     return Span("url", start, rest + len(found[0].rstrip(".,;:!?)")))
 
 
-def _account(text: str, start: int, rest: int) -> Span | None:
+def _iban_end(text: str, start: int) -> int | None:
+    """Where the bank account number at ``start`` ends, if there is one.
+
+    Capital words behind the number can look like parts of it, so every word
+    end is tried, the farthest first: no part of a number is left out.
+    """
+    found = _IBAN.match(text, start)
+    end = found.end() if found else start
+    while end - start >= 15:
+        solid = re.sub(r"[ -]", "", text[start:end])
+        if not text[end:end + 1].isalnum() and len(solid) >= 15 and passes_iban(solid):
+            return end
+        end -= 1
+        while text[end - 1] in " -":
+            end -= 1
+    return None
+
+
+def _account(text: str, start: int, rest: int, harmless: dict[str, int]) -> Span | None:
+    """The value announced by the word from ``start`` to ``rest``.
+
+    A value ends at its closing quote, or without quotes at white space.
+    ``harmless`` holds, by quote, the end of the last word that is no secret:
+    words announced within it end there too and are not read again.
+    """
     if start and text[start - 1].isalnum():
         return None
-    found = _ACCOUNT_REST.match(text, rest)
-    if not found or found.start(1) == rest:
+    lead = _TO_VALUE.match(text, rest)
+    quote, begin = lead[1], lead.end()
+    if begin == rest:
+        return None
+    if end := _iban_end(text, begin):
+        return Span("account", begin, end)
+    word = _VALUE_WORD[quote].match(text, begin) if begin >= harmless.get(quote, 0) else None
+    if not word:
         return None
-    value = found[1]
-    solid = re.sub(r"[ -]", "", value)
-    if re.fullmatch(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}", solid) and passes_iban(solid):
-        return Span("account", found.start(1), found.end(1))
-    word = value.split(" ")[0]  # other values end at the first space
-    if len(word) < 6 or sum(x.isdigit() for x in word) < 3:
+    value = word[0] if quote else word[0].rstrip(".,;:!?)")
+    if len(value) < 6 or sum(x.isdigit() for x in value) < 3:
+        harmless[quote] = word.end()
         return None
-    return Span("account", found.start(1), found.start(1) + len(word))
+    closed = _TO_QUOTE[quote].match(text, word.end()) if quote else None
+    return Span("account", begin, closed.end() if closed else begin + len(value))
 
 
 def find_spans(text: str | None) -> list[Span]:
@@ -117,14 +149,17 @@ def find_spans(text: str | None) -> list[Span]:
     if not text:
         return spans
     free_from = {"email": 0, "url": 0, "account": 0}
+    harmless: dict[str, int] = {}
     for last, (kind, length) in _anchors().iter(text):
         start = last - length + 1
         if start < free_from[kind]:
             continue
         if kind == "email":
             span = _email(text, start, free_from[kind])
+        elif kind == "url":
+            span = _url(text, start, last + 1)
         else:
-            span = (_url if kind == "url" else _account)(text, start, last + 1)
+            span = _account(text, start, last + 1, harmless)
         if span:
             spans.append(span)
             free_from[kind] = span.end
