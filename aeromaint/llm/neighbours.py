@@ -66,19 +66,27 @@ class BucketTables:
 
 def _nearest(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, own: np.ndarray,
              k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(query position, ids, distances) of each query's ``k`` nearest, ties to smaller ids."""
+    """(query position, ids, distances) of each query's ``k`` nearest, ties to smaller ids.
+
+    An id with several vectors counts once, with its nearest.
+    """
+    order = np.argsort(ids, kind="stable")
+    vectors, ids = vectors[order], ids[order]
+    first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])  # where each id begins
     squares = (vectors**2).sum(axis=1)
     for begin in range(0, len(queries), 256):
         some = queries[begin:begin + 256]
         rough = squares - 2 * (some @ vectors.T) + (some**2).sum(axis=1)[:, None]
         rough[own[begin:begin + 256][:, None] == ids] = np.inf
-        kth = min(k, rough.shape[1]) - 1
-        bound = np.partition(rough, kth, axis=1)[:, kth]
+        by_id = rough if len(first) == len(ids) else np.minimum.reduceat(rough, first, axis=1)
+        kth = min(k, len(first)) - 1
+        bound = np.partition(by_id, kth, axis=1)[:, kth]
         slack = 1e-9 * (1 + squares.max())  # what rounding can hide from the rough distance
         for row, (line, limit) in enumerate(zip(rough, bound)):
             near = np.flatnonzero((line <= limit + slack) & np.isfinite(line))
             exact = np.sqrt(((vectors[near] - some[row]) ** 2).sum(axis=1))
-            best = np.lexsort((ids[near], exact))[:k]
+            best = np.lexsort((ids[near], exact))
+            best = best[np.sort(np.unique(ids[near][best], return_index=True)[1])[:k]]
             yield begin + row, ids[near][best], exact[best]
 
 

@@ -105,3 +105,11 @@ def test_small_odd_and_tied_vectors(spark):
     found = neighbours.nearest_neighbours(vectors(spark, rows), F.col("vec_id") % 100 == 0, k=10).collect()
     assert [(r["query_id"], r["vec_id"]) for r in sorted(found, key=lambda r: r["rank"])] == [(0, 1), (0, 2), (0, 3), (0, 4)]
     assert neighbours.nearest_neighbours(vectors(spark, rows[:1]), F.lit(True)).count() == 0
+
+
+def test_an_id_with_many_vectors_takes_one_place(spark):
+    rows = [(0, [1.0, 0.0], 0)] + [(1, [1.0, 0.01 + i / 1000], 0) for i in range(15)]
+    rows += [(i, [1.0, i / 10], 0) for i in range(2, 14)]
+    found = neighbours.nearest_neighbours(vectors(spark, rows), F.col("vec_id") == 0, k=10).collect()
+    assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"])] == list(range(1, 11))
+    assert math.isclose(min(r["score"] for r in found), 0.01, abs_tol=1e-6)
