@@ -6,8 +6,9 @@ by noisy-or: one minus the product of the chances that each is harmless.
 Training the sentence model through that formula makes it find out by itself
 which sentences caused the labels.
 
-A sentence is judged by the cue words in it.  Cues are words that toxic
-documents of the sample hold more often than chance explains.
+A sentence is judged by the cue words in it.  Cues are all words that toxic
+documents of the sample hold more often than chance explains, also those that
+mostly stand beside another cue; training weighs them against each other.
 """
 
 from __future__ import annotations
@@ -39,12 +40,9 @@ class ToxicityModel(NamedTuple):
     def sentences(self, text: str | None) -> list[tuple[int, int, float]]:
         """(start, end, probability) of every sentence with a cue word."""
         text = text or ""
-        found = {w for w in self.weights if w in (lowered := text.lower())} if self.weights else set()
-        if not found:
+        if self.weights.keys().isdisjoint(_WORD.findall(text.lower())):
             return []
-        cue = re.compile(r"(?<![^\W\d_])(?:" + "|".join(map(re.escape, sorted(found))) + r")(?![^\W\d_])",
-                         re.IGNORECASE)
-        hits = [(m.start(), m[0].lower()) for m in cue.finditer(text)]
+        hits = [(m.start(), word) for m in _WORD.finditer(text) if (word := m[0].lower()) in self.weights]
         result, at = [], 0
         if not hits:
             return result
@@ -82,31 +80,13 @@ def surprise(toxic: int, clean: int, n_toxic: int, n_clean: int) -> float:
                    for x, p in ((count, rate), (total - count, 1 - rate)) if x)
 
 
-def cue_words(bags: list[set[str]], labels: np.ndarray, n_toxic: int, n_clean: int,
-              bar: float) -> list[str]:
-    """The words that explain toxic documents, strongest first.
+def fit_sentences(bags: list[list[set[str]]], labels: np.ndarray, words: list[str],
+                  steps: int = 400, penalty: float = 1e-5) -> tuple[dict[str, float], float]:
+    """Weights and bias by gradient descent on the documents' logistic loss through noisy-or.
 
-    Documents that hold a chosen word are set aside before the next one is
-    chosen.  Words that only stand beside a cue, as in copies of one toxic
-    text, explain nothing more and are left out.
+    ``penalty`` only settles what the documents leave open: a larger one keeps
+    clear cues weak when there are many words.
     """
-    rest, cues = list(zip(bags, labels.tolist())), []
-    while True:
-        toxic, clean = (Counter(word for bag, label in rest if (label == 1) == kind for word in bag)
-                        for kind in (True, False))
-        strength = {word: surprise(count, clean[word], n_toxic, n_clean) for word, count in toxic.items()}
-        best = min(strength, key=lambda word: (-strength[word], word), default=None)
-        if best is None or strength[best] <= bar:
-            return cues
-        cues.append(best)
-        covered = [label for bag, label in rest if best in bag]
-        n_toxic, n_clean = n_toxic - sum(x == 1 for x in covered), n_clean - sum(x != 1 for x in covered)
-        rest = [(bag, label) for bag, label in rest if best not in bag]
-
-
-def fit_sentences(bags: list[list[set[str]]], labels: np.ndarray, words: list[str],
-                  steps: int = 400, penalty: float = 1e-3) -> tuple[dict[str, float], float]:
-    """Weights and bias by gradient descent on the documents' logistic loss through noisy-or."""
     place = {word: i for i, word in enumerate(words)}
     owner, sentence, cue = [], [], []
     for doc, bag in enumerate(bags):
@@ -159,7 +139,6 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_column: str = "toxi
 
     counts = chosen.select("text", "label").mapInPandas(count, "word string, toxic long, clean long")
     counts = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    # Only words of two toxic documents or more can become cues; the rest is counted, not sent.
     seen = counts.agg(F.count("word").alias("words"), F.sum(F.when(F.col("word").isNull(), F.col("toxic"))).alias("toxic"),
                       F.sum(F.when(F.col("word").isNull(), F.col("clean"))).alias("clean")).first()
     n_toxic, n_clean = seen["toxic"] or 0, seen["clean"] or 0
@@ -168,10 +147,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_column: str = "toxi
         return base
     # The bar rises with the number of words tested, so that hardly any passes by chance.
     bar = 1.5 * math.log(seen["words"] + 1) + 2
-    frequent = (counts.where(F.col("word").isNotNull() & (F.col("toxic") > 1))
-                .orderBy(F.desc(F.col("toxic") / n_toxic - F.col("clean") / max(1, n_clean)), "word").limit(2_000))
-    known = {r["word"] for r in frequent.collect()
-             if surprise(r["toxic"], r["clean"], n_toxic, n_clean) > bar}
+
+    @F.pandas_udf("double")
+    def surprising(toxic: pd.Series, clean: pd.Series) -> pd.Series:
+        return pd.Series([surprise(t, c, n_toxic, n_clean) for t, c in zip(toxic, clean)], dtype=float)
+
+    # A word of a single toxic document says nothing about others.
+    cues = counts.where(F.col("word").isNotNull() & (F.col("toxic") > 1)).where(surprising("toxic", "clean") > bar)
+    known = {r["word"] for r in cues.select("word").collect()}
     if not known:
         return base
 
@@ -181,14 +164,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_column: str = "toxi
                                        if (inside := known.intersection(_WORD.findall(sentence)))])
 
     bags = chosen.select(id_column, "label", sentence_cues("text").alias("cues")).where(F.size("cues") > 0)
-    found = bags.toPandas().sort_values(id_column)  # candidate words of ``sample`` documents at most
+    found = bags.toPandas().sort_values(id_column)  # cue words of ``sample`` documents at most
     sentences = [[set(s.split(" ")) for s in cues] for cues in found["cues"]]
     labels_found = found["label"].to_numpy()
-    cues = cue_words([set().union(*bag) for bag in sentences], labels_found, n_toxic, n_clean, bar)
-    weights, bias = fit_sentences(sentences, labels_found, cues)
-    without = np.array([not set().union(*bag).intersection(cues) for bag in sentences])
-    missed = n_toxic - int(((labels_found == 1) & ~without).sum())
-    others = n_toxic + n_clean - int((~without).sum())
+    weights, bias = fit_sentences(sentences, labels_found, sorted(known))
+    missed = n_toxic - int((labels_found == 1).sum())
+    others = n_toxic + n_clean - len(found)
     return ToxicityModel(weights, bias, min(0.5, (missed + 0.5) / (others + 1)))
 
 
