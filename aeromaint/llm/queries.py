@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromaint.llm import (mixing, neighbours, packing, private_data, quality_ranking, quality_rules, records,
-                           simhash, token_counts, toxicity)
+from aeromaint.llm import (line_dedup, mixing, neighbours, packing, private_data, quality_ranking, quality_rules,
+                           records, simhash, token_counts, toxicity, whitening)
 from aeromaint.llm.tables import read, stored
 from aeromaint.sources import workspace
 
@@ -90,3 +90,14 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     records.write_records(read(spark, folder, "documents"), target, tokenizer_path())
     return records.read_records(spark, target).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the 32 components of largest variance, uncorrelated and of unit variance."""
+    return whitening.whitened_components(read(spark, folder, "embeddings"), most=32)
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, how many of them it loses to other documents, and a digest of the rest."""
+    kept = line_dedup.drop_shared_lines(read(spark, folder, "documents"), least_length=20, least_documents=3)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
