@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ def unscheduled_events(
     )
 
 
+def log_end(log: DataFrame) -> dt.date | None:
+    """The last day on which the log has an event of any kind."""
+    return log.agg(F.to_date(F.max("starttime"))).first()[0]
+
+
 def dedupe_maintenance_events(log: DataFrame) -> DataFrame:
     """One row per maintenanceid; rows extracted twice are exact copies."""
     return log.dropDuplicates(["maintenanceid"])

@@ -175,9 +175,10 @@ ROWS_PER_PARTITION = 500_000
 
 
 def laid_out_by_key(rows: DataFrame, n_rows: int) -> DataFrame:
-    """``rows`` in an order that depends on their keys alone, so that equal rows
-    give equal trees however they were stored."""
-    return rows.repartition(1 + n_rows // ROWS_PER_PARTITION, *S.KEYS).sortWithinPartitions(*S.KEYS)
+    """``rows`` in an order that depends on their keys alone (without keys, on all
+    their values), so that equal rows give equal trees however they were stored."""
+    order = row_order(rows)
+    return rows.repartition(1 + n_rows // ROWS_PER_PARTITION, *order).sortWithinPartitions(*order)
 
 
 def fit_model(train: DataFrame, indexer: StringIndexerModel, seed: int = S.DEFAULT_SEED,
@@ -236,7 +237,7 @@ def train_and_validate(matrix: DataFrame, seed: int = S.DEFAULT_SEED,
     """Index labels on all rows, split, fit on the training side, score the rest."""
     indexer = fit_label_indexer(matrix)
     split = split_train_validation(matrix, train_weight, seed)
-    model = fit_model(split.where("is_train"), indexer, seed)
+    model = fit_model(laid_out_by_key(split.where("is_train"), split.count()), indexer, seed)
     validation_rows = split.where(~F.col("is_train"))
     scored = predict(model, validation_rows.withColumnRenamed(S.LABEL, "_true")).withColumnRenamed(
         "_true", S.LABEL

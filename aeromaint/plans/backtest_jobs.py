@@ -28,7 +28,7 @@ from aeromaint.sources import workspace as W
 @dataclass
 class Backtest:
     models: dict[dt.date, PipelineModel | None]  # by first day of the month; None: a label was missing
-    predictions: DataFrame  # every matrix day: month, n_train, label, verdict
+    predictions: DataFrame  # every matrix day: month, n_train, label, verdict, p_maintenance
 
 
 _BACKTESTS: dict[tuple[str, str, str], Backtest] = {}
@@ -62,16 +62,19 @@ def backtest(spark: SparkSession, matrix: DataFrame, out_folder: str) -> Backtes
         rows = matrix.where(_in_month(month)).withColumnRenamed(S.LABEL, "true_label")
         _scored(rows, models[month]).select(
             *S.KEYS, F.lit(month).alias("month"), F.lit(n_train).cast("long").alias("n_train"),
-            F.col("true_label").alias(S.LABEL), MD.VERDICT,
+            F.col("true_label").alias(S.LABEL), MD.VERDICT, "p_maintenance",
         ).write.mode("append").parquet(out_folder)
     if not models:
-        none = matrix.limit(0).selectExpr(*S.KEYS, "day as month", "0L as n_train", S.LABEL, f"label as {MD.VERDICT}")
+        none = matrix.limit(0).selectExpr(*S.KEYS, "day as month", "0L as n_train", S.LABEL, f"label as {MD.VERDICT}",
+                                           "0D as p_maintenance")
         return Backtest(models, none)
     return Backtest(models, spark.read.parquet(out_folder))
 
 
 def _scored(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
-    return MD.predict(model, rows) if model else rows.withColumn(MD.VERDICT, F.lit(None).cast("string"))
+    if model:
+        return MD.predict(model, rows)
+    return rows.withColumns({MD.VERDICT: F.lit(None).cast("string"), "p_maintenance": F.lit(None).cast("double")})
 
 
 def backtest_run(spark: SparkSession, folder: str) -> Backtest:

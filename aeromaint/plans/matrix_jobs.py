@@ -14,6 +14,7 @@ from aeromaint.functions import parsing as P
 from aeromaint.operators import labels as L
 from aeromaint.operators import maintenance as M
 from aeromaint.operators import matrix as MX
+from aeromaint.operators import reversals as RV
 from aeromaint.operators import sensors as SN
 from aeromaint.operators import utilization as U
 from aeromaint.sources import matrix_csv as CSV
@@ -93,6 +94,18 @@ def utilization_key_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return U.utilization_key_repeats(T.utilization(spark, folder))
 
 
+def cancel_reversed_loads(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write the utilization rows that stand (``standing``) and the reversals that match
+    no load (``unmatched``) under ``out_folder``, a new one by default; returns the counts per load."""
+    out = (out_folder or W.new_folder(spark, "reversals")).rstrip("/")
+    util = T.utilization(spark, folder)
+    RV.reversal_counts(util).write.mode("overwrite").parquet(f"{out}/counts")
+    counts = spark.read.parquet(f"{out}/counts")
+    counts.where("n_unmatched > 0").write.mode("overwrite").parquet(f"{out}/unmatched")
+    RV.without_cancelled(util).write.mode("overwrite").parquet(f"{out}/standing")
+    return counts
+
+
 # -- maintenance log ----------------------------------------------------------
 
 def unscheduled_events(spark: SparkSession, folder: str) -> DataFrame:

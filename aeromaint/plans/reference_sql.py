@@ -457,3 +457,39 @@ pairs AS (
 SELECT CAST(r.range AS INTEGER) AS days_before, count(p.day) AS n_pairs, avg(SensorAVG) AS mean_sensor,
        avg(usual) AS usual_sensor, avg(FH) AS mean_fh, avg(FC) AS mean_fc, avg(DM) AS mean_dm
 FROM range(0, 31) r LEFT JOIN pairs p ON p.days_before = r.range GROUP BY r.range"""
+
+EVENT_FREE_SURVIVAL = "WITH " + _MATRIX + """,
+next AS (
+    SELECT j.aircraft_id, j.day, min(e.event_day) AS next_day
+    FROM joined j LEFT JOIN events e ON e.aircraft_id = j.aircraft_id AND e.event_day >= j.day
+    GROUP BY j.aircraft_id, j.day
+),
+followed AS (
+    SELECT coalesce(next_day, log_end) - day AS t, next_day IS NOT NULL AS met
+    FROM next, (SELECT CAST(max(starttime) AS DATE) AS log_end FROM maintenanceevents)
+    WHERE coalesce(next_day, log_end) >= day
+),
+counts AS (
+    SELECT t, (SELECT count(*) FROM followed f WHERE f.t >= e.t) AS n_at_risk, count(*) AS n_events
+    FROM followed e WHERE met GROUP BY t
+)
+SELECT CAST(t AS INTEGER) AS t, n_at_risk, n_events,
+       (SELECT product(1 - p.n_events / p.n_at_risk) FROM counts p WHERE p.t <= c.t) AS survival
+FROM counts c"""
+
+REVERSAL_COUNTS = """
+WITH marked AS (
+    SELECT *, coalesce(least(flighthours, flightcycles, delayedminutes) < 0, false)
+              AND coalesce(greatest(flighthours, flightcycles, delayedminutes) <= 0, true) AS reversal
+    FROM aircraftutilization
+),
+counts AS (
+    SELECT aircraftid, timeid, if(reversal, -flighthours, flighthours) AS flighthours,
+           if(reversal, -flightcycles, flightcycles) AS flightcycles,
+           if(reversal, -delayedminutes, delayedminutes) AS delayedminutes,
+           count(*) FILTER (NOT reversal) AS n_loads, count(*) FILTER (reversal) AS n_reversals
+    FROM marked GROUP BY ALL
+)
+SELECT *, least(n_loads, n_reversals) AS n_cancelled, greatest(n_loads - n_reversals, 0) AS n_standing,
+       greatest(n_reversals - n_loads, 0) AS n_unmatched
+FROM counts"""

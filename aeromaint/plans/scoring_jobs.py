@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromaint import schema as S
+from aeromaint.operators import explanations as EX
 from aeromaint.operators import model as MD
 from aeromaint.operators import scoring as SC
 from aeromaint.operators import sensors as SN
@@ -166,6 +167,14 @@ def classify_requests(spark: SparkSession, folder: str, strict: bool = False) ->
     )
 
 
+def explain_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The answers of ``classify_requests`` that have a verdict, with the conditions behind it."""
+    run = MJ.training_run(spark, folder)
+    tree = EX.leaves(MD.tree_rules(spark, run.model, run.model_path), MD.model_labels(run.model))
+    answered = classify_requests(spark, folder).where(F.col("status") == S.STATUS_OK)
+    return EX.explain(answered.select("requestid", "aircraft", S.DAY, *S.FEATURES), tree)
+
+
 def classify_fleet_day(spark: SparkSession, folder: str,
                        day: datetime.date | None = None) -> DataFrame:
     lines, util = T.sensor_lines(spark, folder), T.utilization(spark, folder)

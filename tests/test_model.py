@@ -97,3 +97,20 @@ def test_empty_validation_is_an_error(spark):
     one = _matrix(spark, n=1)
     with pytest.raises(Exception):
         MD.validation_metrics(MD.train_and_validate(one, seed=1))
+
+
+def test_equal_rows_give_an_equal_tree_however_they_are_stored(spark, scratch_dir):
+    # Enough made-up rows for the tree to look for its thresholds in a sample.
+    rows = spark.range(40_000).select(
+        F.format_string("XY-%03d", F.col("id") % 200).alias("aircraft_id"),
+        F.date_add(F.lit("2015-01-01").cast("date"), (F.col("id") / 200).cast("int")).alias("day"),
+        (F.pmod(F.xxhash64("id"), F.lit(997)) / 100.0).alias("FH"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(9)).alias("FC"),
+        F.pmod(F.xxhash64("id", F.lit(2)), F.lit(90)).alias("DM"), (F.rand(5) * 50).alias("SensorAVG"),
+        F.when(F.rand(6) < 0.3, "Maintenance").otherwise("NonMaintenance").alias("label"))
+    rows.write.parquet(f"{scratch_dir}/one")
+    one = spark.read.parquet(f"{scratch_dir}/one")
+    one.repartition(5, "DM").sortWithinPartitions("SensorAVG").write.parquet(f"{scratch_dir}/two")
+    two = spark.read.parquet(f"{scratch_dir}/two")
+    for columns in (one.columns, one.columns[2:]):
+        trees = [MD.tree_of(MD.train_and_validate(m.select(columns)).model).toDebugString.split("\n")[1:] for m in (one, two)]
+        assert trees[0] == trees[1] and len(trees[0]) > 20

@@ -58,6 +58,8 @@ CASES = {
     "history_features": (TJ.history_features, R.HISTORY_FEATURES),
     "monthly_reliability": (TJ.monthly_reliability, R.MONTHLY_RELIABILITY),
     "event_leadup": (TJ.event_leadup, R.EVENT_LEADUP),
+    "event_free_survival": (TJ.event_free_survival, R.EVENT_FREE_SURVIVAL),
+    "cancel_reversed_loads": (MJ.cancel_reversed_loads, R.REVERSAL_COUNTS),
 }
 
 
