@@ -87,7 +87,7 @@ def _budget(exponent: float, powers: float, whole: float, most: float) -> float:
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source",
                 text_column: str = "text", max_repeats: float = 2.0, target_entropy: float | None = None,
                 budget: float | None = None, block_tokens: int = 1_000_000) -> DataFrame:
-    """``docs`` repeated and dealt into blocks: all its columns and n_tokens, pass, block.
+    """The rows of ``docs`` repeated and dealt into blocks: ``row`` (all its columns), n_tokens, pass, block.
 
     ``pass`` counts from 0; ``block`` numbers the blocks in training order, and
     rows of a block may be read in any order.  A document belongs to a block by
@@ -96,11 +96,13 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str =
     such texts only is passed on once, in block 0.  ``docs`` should be a
     stored table.  An empty table gives an empty result.
     """
-    known = docs.withColumns({
-        "n_tokens": word_tokens(F.col(text_column)),
-        "_source": F.struct(F.coalesce(F.col(source_column).cast("string"), F.lit("")).alias("name"),
-                            F.col(source_column).isNull().alias("missing")),
-    })
+    source = F.col(source_column)
+    known = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+        F.xxhash64(id_column, text_column).alias("_row_hash"),
+        word_tokens(F.col(text_column)).alias("n_tokens"),
+        F.struct(F.coalesce(source.cast("string"), F.lit("")).alias("name"), source.isNull().alias("missing"))
+        .alias("_source"))
     per_source = stored(known.groupBy(F.col("_source").alias("source")).agg(
         F.sum("n_tokens").alias("tokens"), F.count("*").alias("rows")), "sources")
     mixture = temperature_weights(per_source.where("tokens > 0"), max_repeats, target_entropy, budget)
@@ -115,10 +117,10 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", source_column: str =
     almost = 1e-9  # a pass that rounding alone begins is none
     copies = known.join(plan, "_source").withColumn("pass", F.explode(F.sequence(
         F.lit(0), F.greatest(F.ceil(F.col("_passes") - almost).cast("int") - 1, F.lit(0)))))
-    placed = running_total(copies, ["_source", "pass"], F.xxhash64("pass", id_column, text_column),
+    placed = running_total(copies, ["_source", "pass"], F.xxhash64("pass", "_row_hash"),
                            F.col("n_tokens"), "_before", slices_for(size["rows"] or 0))
     at = F.col("pass") * F.col("_tokens") + F.col("_before")
     block = F.when(F.col("_weight") > 0, F.floor(at / (F.col("_weight") * block_tokens))).otherwise(F.lit(0))
     return placed.where(
         (at < F.col("_passes") * F.col("_tokens") * (1 - almost)) | (F.col("pass") < F.floor(F.col("_passes") + almost))
-    ).select(*docs.columns, "n_tokens", "pass", block.cast("long").alias("block"))
+    ).select("row", "n_tokens", "pass", block.cast("long").alias("block"))

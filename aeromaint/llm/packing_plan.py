@@ -19,6 +19,12 @@ from typing import NamedTuple
 import numpy as np
 
 
+# A round counts if it takes away this share of the squared error; a pattern is
+# wanted if its lengths have more left than this share of the commonest length.
+LEAST_GAIN = 1e-3
+WANTED = 1e-6
+
+
 class Run(NamedTuple):
     """Pieces of one length that go to the same offset of consecutive sequences."""
 
@@ -29,8 +35,8 @@ class Run(NamedTuple):
     offset: int
 
 
-def filling_patterns(lengths: np.ndarray, capacity: int, most: int) -> np.ndarray:
-    """Up to ``most`` rows of three lengths (the last may be 0) that sum to ``capacity``."""
+def filling_patterns(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """All rows of three of the ``lengths`` (the last may be 0) that sum to ``capacity``."""
     present = np.zeros(capacity + 1, dtype=bool)
     present[lengths] = True
     a = np.arange(1, capacity // 2 + 1)
@@ -41,20 +47,17 @@ def filling_patterns(lengths: np.ndarray, capacity: int, most: int) -> np.ndarra
     right = (longest >= a) & (a >= b)
     triples = np.stack([longest[right], a[right], b[right]], axis=1)
     present[0] = True
-    pairs, triples = (x[present[x].all(axis=1)] for x in (pairs, triples))
-    room = max(1, most - len(pairs))
-    step = max(1, -(-len(triples) // room))
-    return np.concatenate([pairs, triples[::step]])
+    return np.concatenate([x[present[x].all(axis=1)] for x in (pairs, triples)])
 
 
-def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, rounds: int = 8,
-                new_patterns: int = 250) -> np.ndarray:
+def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, new_patterns: int = 250) -> np.ndarray:
     """Non-negative repeats whose use of lengths is nearest to the histogram.
 
     An active-set method: each round lets in the patterns that the remaining
     histogram asks for most, solves for all patterns in use, and takes out
-    those with negative repeats until none is left.  It stops once a round
-    gains little; the best round counts.
+    those with negative repeats until none is left.  A round that gains nothing is
+    taken back, and fewer patterns are let in from then on.  The fit is done when
+    no pattern is wanted any more, or none gains anything even alone.
     """
     repeats = np.zeros(len(patterns))
     used = np.zeros(len(patterns), dtype=bool)
@@ -65,23 +68,30 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, rounds: int = 8,
         return np.where(np.arange(len(histogram)) > 0, histogram - took, 0.0)
 
     best, best_left = repeats.copy(), float("inf")
-    for _ in range(rounds):
+    while True:
         rest = left()
         error = float((rest**2).sum())
-        if error >= best_left * 0.9:
-            break
-        best, best_left = repeats.copy(), error
+        if error < best_left * (1 - LEAST_GAIN):
+            best, best_left = repeats.copy(), error
+        elif new_patterns > 1:
+            new_patterns //= 4
+            repeats, used = best.copy(), best > 0
+            rest = left()
+        else:
+            return best
         wanted = np.where(used, 0.0, rest[patterns].sum(axis=1))
         taken = np.zeros(len(histogram), dtype=bool)
         let_in = 0
         for p in np.argsort(-wanted)[: 20 * new_patterns]:
-            if wanted[p] <= 1e-6 or let_in == new_patterns:
+            if wanted[p] <= WANTED * histogram.max() or let_in >= new_patterns:
                 break
             lengths = patterns[p][patterns[p] > 0]
             if not taken[lengths].any():
                 taken[lengths] = True
                 used[p] = True
                 let_in += 1
+        if not let_in:
+            return best
         while used.any():
             now = np.flatnonzero(used)
             uses = np.zeros((len(histogram), len(now)))
@@ -94,10 +104,9 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, rounds: int = 8,
                 break
             used[now[solved < 0]] = False
             repeats[~used] = 0.0
-    return best
 
 
-def packing_plan(counts: dict[int, int], capacity: int, most_patterns: int = 20_000) -> list[Run]:
+def packing_plan(counts: dict[int, int], capacity: int) -> list[Run]:
     """Runs that place every piece; ``counts``: pieces of each length up to ``capacity``."""
     left = np.zeros(capacity + 1, dtype=np.int64)
     for length, count in counts.items():
@@ -116,7 +125,7 @@ def packing_plan(counts: dict[int, int], capacity: int, most_patterns: int = 20_
     if left[capacity]:
         sequences = int(left[capacity])
         place(capacity, sequences, 0, 0)
-    patterns = filling_patterns(np.flatnonzero(left), capacity, most_patterns)
+    patterns = filling_patterns(np.flatnonzero(left), capacity)
     if len(patterns):
         repeats = fit_repeats(patterns, left.astype(float))
         for p in np.argsort(-repeats):

@@ -27,9 +27,11 @@ KINDS = ("email", "ip", "card", "phone", "url", "account")
 BASE_KINDS = KINDS[:4]
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
-# Words that announce an account number or a secret value.
-IDENTIFIER_CUES = ("iban", "account", "konto", "compte", "cuenta", "passport", "ssn", "token",
-                   "api_key", "apikey", "secret", "password")
+# Words that announce an account number or a secret value, in any case.
+IDENTIFIER_CUES = ("iban", "account", "konto", "compte", "cuenta", "passport", "ssn", "token", "bearer",
+                   "api_key", "api-key", "api key", "apikey", "secret", "password", "passwd")
+# After these, an equals sign or a colon announces a secret whatever it looks like.
+PASSWORD_CUES = ("password", "passwd")
 SCHEMES = ("http://", "https://", "ftp://", "www.")
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -39,11 +41,16 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _URL_REST = re.compile(r"[^\s<>\"'`|]+")
-_TO_VALUE = re.compile(r"[\"']?\s{0,3}[:=#]?\s{0,3}([\"']?)")
+# What may stand between a cue and its value: the rest of a name like secret_key or
+# accountNumber, "number", "no." or "is", and a sign.
+_TO_VALUE = re.compile(
+    r"(?:[ _-]?(?:key|number|no\.|nr\.|num|code|id)(?![a-z]))?(?:\s{1,3}is(?=\s))?[\"']?\s{0,3}([:=#]?)\s{0,3}([\"']?)",
+    re.IGNORECASE)
 _IBAN = re.compile(r"[A-Z]{2}[ -]?[0-9][ -]?[0-9](?:[ -]?[A-Z0-9]){11,30}")
 # The first word of a value, by the quote before it.
 _VALUE_WORD = {"": re.compile(r"(?![(\[{])[^\s<>\"'`|]+"), '"': re.compile(r'[^\s"]+'), "'": re.compile(r"[^\s']+")}
 _TO_QUOTE = {'"': re.compile(r'[^"\n]*+(?=")'), "'": re.compile(r"[^'\n]*+(?=')")}
+_LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 _LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 
@@ -74,11 +81,9 @@ def _anchors():
     found = ahocorasick.Automaton()
     found.add_word("@", ("email", 1))
     for scheme in SCHEMES:
-        for written in {scheme, scheme.upper(), scheme.capitalize()}:
-            found.add_word(written, ("url", len(written)))
+        found.add_word(scheme, ("url", len(scheme)))
     for cue in IDENTIFIER_CUES:
-        for written in {cue, cue.upper(), cue.capitalize()}:
-            found.add_word(written, ("account", len(written)))
+        found.add_word(cue, ("account", len(cue)))
     found.make_automaton()
     return found
 
@@ -124,10 +129,11 @@ def _account(text: str, start: int, rest: int, harmless: dict[str, int]) -> Span
     ``harmless`` holds, by quote, the end of the last word that is no secret:
     words announced within it end there too and are not read again.
     """
-    if start and text[start - 1].isalnum():
+    before = text[start - 1:start]
+    if before.isalnum() and not (before.islower() and text[start].isupper()):  # but accessToken is two words
         return None
     lead = _TO_VALUE.match(text, rest)
-    quote, begin = lead[1], lead.end()
+    sign, quote, begin = lead[1], lead[2], lead.end()
     if begin == rest:
         return None
     if end := _iban_end(text, begin):
@@ -136,7 +142,8 @@ def _account(text: str, start: int, rest: int, harmless: dict[str, int]) -> Span
     if not word:
         return None
     value = word[0] if quote else word[0].rstrip(".,;:!?)")
-    if len(value) < 6 or sum(x.isdigit() for x in value) < 3:
+    any_value = sign in (":", "=") and value and text[start:rest].lower() in PASSWORD_CUES
+    if not any_value and (len(value) < 6 or sum(x.isdigit() for x in value) < 3):
         harmless[quote] = word.end()
         return None
     closed = _TO_QUOTE[quote].match(text, word.end()) if quote else None
@@ -150,7 +157,10 @@ def find_spans(text: str | None) -> list[Span]:
         return spans
     free_from = {"email": 0, "url": 0, "account": 0}
     harmless: dict[str, int] = {}
-    for last, (kind, length) in _anchors().iter(text):
+    lowered = text.lower()
+    if len(lowered) != len(text):  # a few letters get longer
+        lowered = text.translate(_LOWER)
+    for last, (kind, length) in _anchors().iter(lowered):
         start = last - length + 1
         if start < free_from[kind]:
             continue

@@ -107,14 +107,14 @@ def rule_number(rules: list[Rule]) -> Column:
     return found
 
 
-def learn_rules(labelled: DataFrame, most_rules: int = 8, most_conditions: int = 3,
-                least_purity: float = 0.8, steps: int = 24) -> list[Rule]:
+def learn_rules(labelled: DataFrame, least_purity: float = 0.8, steps: int = 24) -> list[Rule]:
     """Rules for documents labelled bad, from rows with ``MEASURES`` and a boolean ``bad``.
 
     Thresholds are taken from ``steps`` quantiles of each measure, over all rows
     and over the bad ones.  Two rows in three grow rules, the third prunes them
-    (by ``pruning``, a boolean column).  Learning ends when a rule is not pure
-    enough on either part.  Without bad or without good rows there are no rules.
+    (by ``pruning``, a boolean column).  Learning ends when the next rule is not pure
+    enough on either part, so there are as many rules as kinds of bad rows that both
+    parts know.  Without bad or without good rows there are no rules.
     """
     shares = [(i + 0.5) / steps for i in range(steps)]
     cuts = labelled.agg(
@@ -124,8 +124,8 @@ def learn_rules(labelled: DataFrame, most_rules: int = 8, most_conditions: int =
     thresholds = {m: sorted({*(cuts[m] or []), *(cuts[f"bad_{m}"] or [])}) for m in MEASURES}
     rules: list[Rule] = []
     rest = labelled
-    while any(thresholds.values()) and len(rules) < most_rules:
-        rule = _grown(rest.where(~F.col("pruning")), thresholds, most_conditions)
+    while any(thresholds.values()):
+        rule = _grown(rest.where(~F.col("pruning")), thresholds)
         rule = _pruned(rest, rule, least_purity) if rule else []
         if not rule:
             break
@@ -134,10 +134,10 @@ def learn_rules(labelled: DataFrame, most_rules: int = 8, most_conditions: int =
     return rules
 
 
-def _grown(rows: DataFrame, thresholds: dict[str, list[float]], most_conditions: int) -> Rule:
-    """Adds the condition with the best gain until the rule covers bad rows only."""
+def _grown(rows: DataFrame, thresholds: dict[str, list[float]]) -> Rule:
+    """Adds the condition with the best gain until the rule covers bad rows only or none gains."""
     rule: Rule = []
-    while len(rule) < most_conditions:
+    while True:
         steps = F.explode(F.array(*(F.struct(
             F.lit(m).alias("measure"),
             reduce(operator.add, ((F.col(m) > t).cast("int") for t in thresholds[m]), F.lit(0)).alias("step"))
@@ -182,7 +182,7 @@ def _pruned(rows: DataFrame, rule: Rule, least_purity: float) -> Rule:
     best = max(range(len(fronts)), key=lambda i: (
         (2 * found[f"bad{i}"] - found[f"all{i}"]) / (found[f"all{i}"] + 1), -i))
     pure = (_purity(found[f"grown_bad{best}"], found[f"grown_all{best}"]) >= least_purity
-            and (not found[f"all{best}"] or found[f"bad{best}"] / found[f"all{best}"] >= least_purity))
+            and found[f"bad{best}"] >= max(1, least_purity * found[f"all{best}"]))
     return fronts[best] if pure else []
 
 

@@ -47,7 +47,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The documents in training order, no source repeated more than twice."""
     mixed = mixing.mix_sources(read(spark, folder, "documents"))
-    return mixed.select("doc_id", "source", "n_tokens", "pass", "block")
+    return mixed.select("row.doc_id", "row.source", "n_tokens", "pass", "block")
 
 
 def private_data_found(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +64,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document; a quarter of the labels is held out."""
     docs, held_out = read(spark, folder, "documents"), fold(4) == 2
     ranking = quality_ranking.train_ranking(docs, read(spark, folder, "labels"), usable=~held_out)
-    return quality_ranking.score_quality(docs.select("doc_id", "text"), ranking).select(
+    return quality_ranking.score_quality(docs, ranking).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
@@ -72,7 +72,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document with the sentences at fault; a third of the labels is held out."""
     docs, held_out = read(spark, folder, "documents"), fold(3) == 1
     model = toxicity.train_toxicity(docs, read(spark, folder, "labels"), usable=~held_out)
-    return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
+    return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted", "offending")
 
 

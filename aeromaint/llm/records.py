@@ -83,13 +83,13 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, id_column:
     """Encode ``docs`` and write them under ``folder``, which executors share.
 
     A document is the ids of its text and then ``end_id``; a null text has
-    ``end_id`` alone.  Rows need an integer id: rows without one are refused.
+    ``end_id`` alone.  Ids are integers; rows without one come first, as records
+    with id 0 that the index lists with a null id.
     Repeated rows give repeated records.  An empty table gives an empty index.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
     ordered = docs.select(
-        F.when(F.col(id_column).isNull(), F.raise_error(F.lit("a document has no id")))
-        .otherwise(F.col(id_column)).cast("long").alias("id"),
+        F.col(id_column).cast("long").alias("id"),
         F.col(text_column).alias("text"),
     ).repartitionByRange("id").sortWithinPartitions("id")
     ordered = ordered.select("id", "text", F.spark_partition_id().alias("file_number"))
@@ -106,7 +106,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, id_column:
                 out = store.open_output_stream(f"{root}/{name}")
             rows = []
             for doc, ids in zip(batch.column("id").to_pylist(), all_ids):
-                record, id_bytes = document_record(doc, ids)
+                record, id_bytes = document_record(doc or 0, ids)
                 count = len(ids) // 4
                 out.write(record)
                 rows.append((doc, name, file_number, number, place, len(record), id_bytes, count, tokens))
@@ -150,7 +150,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                     if file != name:
                         name, source = file, store.open_input_file(f"{root}/{file}")
                     held, ids = document_ids(source.read_at(size, offset), id_bytes)
-                    if len(ids) != count or held != doc:
+                    if len(ids) != count or held != (doc or 0):
                         raise ValueError(f"{file} at {offset}: the index names another record")
                     all_ids.append(ids.astype("<u4").tobytes())
                 yield pa.RecordBatch.from_arrays(

@@ -173,8 +173,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_column: str = "toxi
     return ToxicityModel(weights, bias, min(0.5, (missed + 0.5) / (others + 1)))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``score``, ``predicted`` (1 from ``TOXIC`` on) and ``offending``.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id",
+                   text_column: str = "text") -> DataFrame:
+    """(id, ``score``, ``offending``, ``predicted``: 1 from ``TOXIC`` on) of every row; other columns are not read.
 
     ``offending`` lists (start, end, score) of the sentences more likely toxic
     than not, in code points, end exclusive.  Null and empty texts have the
@@ -190,9 +191,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
             sentences.append([{"start": s, "end": e, "score": p} for s, e, p in found if p > 0.5])
         return pd.DataFrame({"score": scores, "offending": sentences})
 
-    return (
-        docs.withColumn("_judged", judged(F.col(text_column)))
-        .withColumns({"score": F.col("_judged.score"), "offending": F.col("_judged.offending")})
-        .withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
-        .drop("_judged")
-    )
+    found = docs.select(F.col(id_column), judged(F.col(text_column)).alias("judged"))
+    return found.select(id_column, "judged.score", "judged.offending").withColumn(
+        "predicted", (F.col("score") >= TOXIC).cast("int"))
