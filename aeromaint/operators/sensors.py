@@ -73,7 +73,11 @@ def _is_body(line_no: Column | None = None) -> Column:
 
 def sensor_readings(lines: DataFrame) -> DataFrame:
     """Typed readings: one row per non-empty data line, fields bound by name."""
-    bound = bind_fields(dedupe_sensor_lines(lines))
+    return typed_readings(bind_fields(dedupe_sensor_lines(lines)))
+
+
+def typed_readings(bound: DataFrame) -> DataFrame:
+    """``sensor_readings`` of lines that ``bind_fields`` has read."""
     return bound.where(_is_body() & (F.col("line") != "")).select(
         "file_name",
         "line_no",
@@ -174,8 +178,12 @@ def pooled_vs_flight_mean(profile: DataFrame) -> DataFrame:
 
 def quarantine_sensor_lines(lines: DataFrame) -> DataFrame:
     """Data lines that cannot contribute a reading, with the first reason that applies."""
-    bound = bind_fields(dedupe_sensor_lines(lines)).where(_is_body())
-    bad = bound.where(P.usable_value("value_text").isNull())
+    return rejected_lines(bind_fields(dedupe_sensor_lines(lines)))
+
+
+def rejected_lines(bound: DataFrame) -> DataFrame:
+    """``quarantine_sensor_lines`` of lines that ``bind_fields`` has read."""
+    bad = bound.where(_is_body()).where(P.usable_value("value_text").isNull())
     reason = (
         F.when(F.col("line") == "", F.lit("empty_line"))
         .when(F.col("value_text").isNull(), F.lit("no_value_field"))

@@ -493,3 +493,15 @@ counts AS (
 SELECT *, least(n_loads, n_reversals) AS n_cancelled, greatest(n_loads - n_reversals, 0) AS n_standing,
        greatest(n_reversals - n_loads, 0) AS n_unmatched
 FROM counts"""
+
+SENSOR_LAKE_COUNTS = "WITH " + _FLIGHTS + """,
+copies AS (
+    SELECT file_name, count(*) - count(DISTINCT line_no) AS n_copies FROM sensor_lines GROUP BY file_name
+),
+counts AS (
+    SELECT file_name, count(*) AS n_lines, count(value) AS n_readings FROM parsed WHERE line_no >= 1 GROUP BY file_name
+)
+SELECT name_day AS day, count(*) AS n_files, CAST(coalesce(sum(n_lines), 0) AS BIGINT) AS n_lines,
+       CAST(coalesce(sum(n_readings), 0) AS BIGINT) AS n_readings,
+       CAST(coalesce(sum(n_lines - n_readings), 0) AS BIGINT) AS n_rejected, CAST(sum(n_copies) AS BIGINT) AS n_copies
+FROM flights LEFT JOIN counts USING (file_name) JOIN copies USING (file_name) GROUP BY name_day"""

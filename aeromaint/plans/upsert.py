@@ -2,31 +2,25 @@
 
 A batch has an id of the caller's choice and any sensor files, utilization
 rows and maintenance events.  Rows for a day that was merged before simply
-come in a new batch.  Each batch is merged by key into the stored matrix:
-
-* the batch's flights (one row per file; a file lands whole), utilization
-  rows and qualifying events go to small stores, in partitions of their own,
-  written with overwrite so a re-run replaces rather than appends;
-* the keys the batch can change are found: the aircraft-days of its
-  flights and utilization rows, and the eight days up to each new event;
-* those keys are recomputed from the stores, reading only the months they
-  fall in, and only these months of the table are written anew;
-* a marker file records the batch as merged.  A merged batch is skipped
-  when met again, and a stopped run resumes after the last merged batch.
-
-Stores and table versions live under one folder that the caller names, and
-nothing outside it is touched.
+come in a new batch.  All tables are plain Parquet under one folder:
+
+* ``flights`` (one row per sensor file; a file lands whole), ``utilization``
+  and ``events`` hold what was received, partitioned by batch;
+* ``matrix`` holds the result, partitioned by month;
+* ``merged`` lists the batches that are in the result.
+
+A merge writes the batch's rows, finds the months that they or the horizon of
+their events reach, and rebuilds these months from the received rows.  Every
+write replaces just the partitions it covers, and a batch is listed last, so a
+merge that stopped half-way is simply done again with the same outcome.
 """
 
 from __future__ import annotations
 
 import datetime
 import hashlib
-from collections.abc import Callable
-from typing import NamedTuple
-from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromaint import schema as S
@@ -38,233 +32,127 @@ from aeromaint.operators import utilization as U
 from aeromaint.sources import tables as T
 from aeromaint.sources import workspace as W
 
+BATCH, MONTH = "batch", "month"
+SCHEMAS = {
+    "flights": "file_name string, aircraft_id string, name_day date, first_day date, n_values bigint, "
+               f"flight_avg double, {MONTH} date, {BATCH} string",
+    "utilization": f"aircraft_id string, day date, fh double, fc bigint, dm bigint, {MONTH} date, {BATCH} string",
+    "events": "maintenanceid bigint, aircraft_id string, starttime timestamp_ntz, event_day date, kind string, "
+              f"{BATCH} string",
+    "matrix": "aircraft_id string, day date, FH double, FC bigint, DM bigint, SensorAVG double, label string, "
+              f"{MONTH} date",
+    "merged": f"n_rows bigint, {BATCH} string",
+}
+
+
+def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
+    if not W.folder_exists(spark, f"{root}/{name}"):
+        return spark.createDataFrame([], SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{root}/{name}")
+
+
+def _replace(rows: DataFrame, root: str, name: str) -> None:
+    """Write ``rows`` in place of the partitions they fall in."""
+    parts = [c for c in (MONTH, BATCH) if c in rows.columns]
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(f"{root}/{name}")
+
+
+def stored_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return _read(spark, root, "matrix").drop(MONTH)
 
-MATRIX_SCHEMA = ("aircraft_id string, day date, FH double, FC bigint, DM bigint, "
-                 "SensorAVG double, label string")
 
+def merged_batches(spark: SparkSession, root: str) -> dict[str, int]:
+    """The number of rows of every merged batch, by its id."""
+    return {r[BATCH]: r["n_rows"] for r in _read(spark, root, "merged").collect()}
 
-def day_batches(lines: DataFrame, util: DataFrame, log: DataFrame) -> dict[datetime.date, str]:
-    """All days present in the input, in order, each with a digest of its rows."""
-    def hashed(df: DataFrame, day: F.Column) -> DataFrame:
-        return df.select(day.alias("d"), F.xxhash64(*df.columns).cast("decimal(38,0)").alias("h"))
 
-    rows = (
-        hashed(lines, F.to_date("landed_at"))
-        .unionByName(hashed(util, F.col("timeid")))
-        .unionByName(hashed(log, F.to_date("starttime")))
-        .where("d is not null").groupBy("d").agg(F.count("*").alias("n"), F.sum("h").alias("h")).collect()
+def _merge(spark: SparkSession, root: str, batches: dict[str, int], lines: DataFrame, util: DataFrame, log: DataFrame,
+           batch_of: Column | None, horizon_days: int) -> None:
+    """Merge ``batches`` (id: rows), whose rows the inputs hold, in one step.
+
+    ``batch_of`` gives a row's batch from its ``received`` day; None if there is one batch only.
+    """
+    batch = F.lit(next(iter(batches))) if batch_of is None else batch_of
+
+    def received(rows: DataFrame, day: Column) -> DataFrame:
+        return rows.withColumn("received", day).withColumn(BATCH, batch).drop("received")
+
+    flights = received(SN.flight_profile(lines), F.to_date("landed_at"))
+    _replace(flights.select(*SN.FLIGHT_COLUMNS, F.trunc("first_day", "month").alias(MONTH), BATCH), root, "flights")
+    _replace(received(U.coerce_utilization(util), F.col(S.DAY)).withColumn(MONTH, F.trunc(S.DAY, "month")),
+             root, "utilization")
+    _replace(received(M.unscheduled_events(log), F.col("event_day")), root, "events")
+
+    def new(name: str) -> DataFrame:
+        return _read(spark, root, name).where(F.col(BATCH).isin(list(batches)))
+
+    first = F.trunc(F.date_sub("event_day", horizon_days), "month")
+    reached = new("events").select(
+        F.explode(F.sequence(first, F.trunc("event_day", "month"), F.expr("interval 1 month"))).alias(MONTH))
+    # At most as many as the calendar has months.
+    months = [r[MONTH] for r in new("flights").select(MONTH).union(new("utilization").select(MONTH)).union(reached)
+              .where(F.col(MONTH).isNotNull()).distinct().collect()]
+    in_months = F.col(MONTH).isin(months)
+    sensor = SN.daily_sensor_avg(_read(spark, root, "flights").where(in_months).dropDuplicates(["file_name"]))
+    kpis = (
+        _read(spark, root, "utilization").where(in_months).groupBy(*S.KEYS)
+        .agg(F.sum("fh").alias("FH"), F.sum("fc").alias("FC"), F.sum("dm").alias("DM"))
     )
-    return {r["d"]: hashlib.sha256(f"{r['n']} {r['h']}".encode()).hexdigest()[:16]
-            for r in sorted(rows, key=lambda r: r["d"])}
-
-
-class Merged(NamedTuple):
-    """A merged batch: the table version it led to, its number in the stores, its rows' digest."""
-
-    version: int
-    number: int
-    digest: str
-    batch_id: str
-
-
-class MatrixStore:
-    """The stored matrix, its input stores and its log of merged batches."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._schemas: dict = {}
-
-    # layout
-    def _store(self, name: str) -> str:
-        return f"{self.root}/stores/{name}"
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.root)
-        return p.getFileSystem(conf), jvm
-
-    def _names(self, folder: str) -> list[str]:
-        fs, jvm = self._fs()
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}")
-        return sorted(st.getPath().getName() for st in fs.listStatus(path)) if fs.exists(path) else []
-
-    def _mark(self, folder: str, name: str) -> None:
-        fs, jvm = self._fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}/{name}"), True).close()
-
-    # batch log
-    def merged(self) -> dict[str, Merged]:
-        """The last merge of every batch, by its id, in order of merging."""
-        found = {}
-        for name in self._names("merged"):
-            version, number, digest, batch_id = name.split("_", 3)
-            found[unquote(batch_id)] = Merged(int(version), int(number), digest, unquote(batch_id))
-        return found
-
-    # tables
-    def current(self, months: list[datetime.date] | None = None) -> DataFrame:
-        """The stored matrix, or only some months of it."""
-        last = max((m.version for m in self.merged().values()), default=0)
-        newest = {}
-        for name in self._names("months"):
-            version, month = name.split("_")
-            if int(version) <= last and (months is None or datetime.date.fromisoformat(month) in months):
-                newest[month] = int(version)
-        held = {version: set(self._names(f"matrix/v{version:06d}")) for version in set(newest.values())}
-        paths = [f"{self.root}/matrix/v{version:06d}/month={month}" for month, version in newest.items()
-                 if f"month={month}" in held[version]]
-        if not paths:
-            return self.spark.createDataFrame([], MATRIX_SCHEMA)
-        return self.spark.read.schema(MATRIX_SCHEMA).parquet(*paths)
-
-    def _append(self, name: str, df: DataFrame, batch: F.Column, numbers: list[int],
-                month: F.Column | None = None) -> DataFrame:
-        """Write ``df`` into one store partition per batch (and month, when
-        given), replacing only the partitions this write covers."""
-        rows = df.withColumn("batch", batch.cast("int"))
-        parts = ["batch"]
-        if month is not None:
-            rows = rows.withColumn("month", month)
-            parts = ["month", "batch"]
-        self._schemas[name] = rows.schema
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*parts)
-            .parquet(self._store(name))
-        )
-        return self._read_store(name).where(F.col("batch").isin(numbers)).drop(*parts)
-
-    def _read_store(self, name: str, months: list | None = None) -> DataFrame:
-        """The store, or only its partitions of ``months``; an empty frame when
-        no batch has written rows yet."""
-        fs, jvm = self._fs()
-        path = jvm.org.apache.hadoop.fs.Path(self._store(name))
-        has_rows = fs.exists(path) and any(
-            not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(path)
-        )
-        if not has_rows:
-            return self.spark.createDataFrame([], self._schemas[name])
-        store = self.spark.read.parquet(self._store(name))
-        if months is not None:
-            store = store.where(F.col("month").isin(months))
-        return store
-
-    def merge(self, batches: dict[str, str], lines: DataFrame, util: DataFrame, log: DataFrame,
-              number_of_day: Callable[[dict[str, int]], Callable[[F.Column], F.Column]],
-              horizon_days: int = S.HORIZON_DAYS) -> None:
-        """Merge batches (id: digest) in one step; the inputs hold exactly their rows.
-
-        ``number_of_day`` turns the batches' numbers into an expression that
-        gives a row's number from its day.  A batch merged before keeps its
-        number, and its new rows replace the old ones, which must be among them.
-        """
-        known = self.merged()
-        free = max((m.number for m in known.values()), default=-1) + 1
-        by_id = {}
-        for batch_id in batches:
-            by_id[batch_id] = known[batch_id].number if batch_id in known else free
-            free += batch_id not in known
-        numbers, number = list(by_id.values()), number_of_day(by_id)
-        version = max((m.version for m in known.values()), default=0) + 1
-        flights = self._append(
-            "flights",
-            SN.flight_profile(lines).select(*SN.FLIGHT_COLUMNS, F.to_date("landed_at").alias("_d")),
-            number(F.col("_d")), numbers, month=F.trunc("first_day", "month"))
-        util_b = self._append("utilization", U.coerce_utilization(util), number(F.col(S.DAY)), numbers,
-                              month=F.trunc(S.DAY, "month"))
-        events = self._append("events", M.unscheduled_events(log), number(F.col("event_day")), numbers)
-
-        touched = (
-            SN.dated_flights(flights).select(S.AIRCRAFT, S.DAY)
-            .unionByName(util_b.select(S.AIRCRAFT, S.DAY))
-            .unionByName(
-                events.select(
-                    S.AIRCRAFT,
-                    F.explode(F.sequence(F.date_sub("event_day", horizon_days), F.col("event_day"))).alias(S.DAY),
-                )
-            )
-            .distinct()
-        )
-        # Only the months the batch touches are read from the keyed stores.
-        months = sorted(r[0] for r in touched.select(F.trunc(S.DAY, "month")).distinct().collect())
-        all_flights = (
-            self._read_store("flights", months).drop("batch", "month", "_d").dropDuplicates(["file_name"])
-        )
-        all_util = self._read_store("utilization", months).drop("batch", "month")
-        all_events = self._read_store("events").drop("batch")
-
-        sensor = SN.daily_sensor_avg(all_flights.join(
-            touched.withColumnRenamed(S.DAY, "first_day"), [S.AIRCRAFT, "first_day"], "left_semi"))
-        kpis = (
-            all_util.join(touched, S.KEYS, "left_semi")
-            .groupBy(S.AIRCRAFT, S.DAY)
-            .agg(F.sum("fh").alias("FH"), F.sum("fc").alias("FC"), F.sum("dm").alias("DM"))
-        )
-        fresh = L.label_keys(MX.join_kpis_sensors(kpis, sensor), all_events, horizon_days)
-        table = self.current(months).join(touched, S.KEYS, "left_anti").unionByName(
-            fresh.select(*MX.MATRIX_COLUMNS)
-        )
-        table.withColumn("month", F.trunc(S.DAY, "month")).write.mode("overwrite").partitionBy("month").parquet(
-            f"{self.root}/matrix/v{version:06d}")
-        for month in months:
-            self._mark("months", f"{version:06d}_{month.isoformat()}")
-        for batch_id, digest in batches.items():
-            self._mark("merged", f"{version:06d}_{by_id[batch_id]:06d}_{digest}_{quote(batch_id, safe='')}")
+    fresh = L.label_keys(MX.join_kpis_sensors(kpis, sensor), _read(spark, root, "events"), horizon_days)
+    _replace(fresh.select(*MX.MATRIX_COLUMNS, F.trunc(S.DAY, "month").alias(MONTH)), root, "matrix")
+    _replace(spark.createDataFrame([(n, b) for b, n in batches.items()], SCHEMAS["merged"]), root, "merged")
 
 
 def merge_batch(spark: SparkSession, batch_id: str, lines: DataFrame, util: DataFrame, log: DataFrame,
                 root: str, horizon_days: int = S.HORIZON_DAYS) -> DataFrame:
-    """Merge one batch, of rows of any days, into the store at ``root``; returns the table.
+    """Merge one batch, of rows of any days, into the tables at ``root``; returns the matrix.
 
     An id that was merged before changes nothing.
     """
-    store = MatrixStore(spark, root)
-    if batch_id not in store.merged():
-        store.merge({batch_id: "given"}, lines, util, log,
-                    lambda by_id: lambda day: F.lit(by_id[batch_id]), horizon_days)
-    return store.current()
+    root = root.rstrip("/")
+    if batch_id not in merged_batches(spark, root):
+        _merge(spark, root, {batch_id: lines.count() + util.count() + log.count()}, lines, util, log, None, horizon_days)
+    return stored_matrix(spark, root)
+
+
+def day_batches(lines: DataFrame, util: DataFrame, log: DataFrame) -> dict[datetime.date, int]:
+    """All days present in the input, in order, with their number of rows.
+
+    Only the dates are read.  Rows are never taken back, so a day has changed
+    exactly when it has more of them.
+    """
+    days = (
+        lines.select(F.to_date("landed_at").alias("d"))
+        .unionAll(util.select("timeid")).unionAll(log.select(F.to_date("starttime")))
+    )
+    return {r["d"]: r["count"] for r in sorted(days.where("d is not null").groupBy("d").count().collect())}
 
 
-def _days_between(col: str, first: datetime.date, last: datetime.date):
-    start = datetime.datetime.combine(first, datetime.time())
-    end = datetime.datetime.combine(last, datetime.time()) + datetime.timedelta(days=1)
-    return (F.col(col) >= F.lit(start)) & (F.col(col) < F.lit(end))
+def _on_days(col: str, days: list[datetime.date]) -> Column:
+    """A filter on a time column that a scan can apply, then the exact days."""
+    start = datetime.datetime.combine(days[0], datetime.time())
+    end = datetime.datetime.combine(days[-1], datetime.time()) + datetime.timedelta(days=1)
+    return (F.col(col) >= F.lit(start)) & (F.col(col) < F.lit(end)) & F.to_date(col).isin(days)
 
 
 def upsert_batches(spark: SparkSession, lines: DataFrame, util: DataFrame, log: DataFrame,
                    root: str, horizon_days: int = S.HORIZON_DAYS, catch_up: int = 1) -> DataFrame:
-    """Merge the input, one batch per day, into the store at ``root``; returns the table.
+    """Merge the input, one batch per day, into the tables at ``root``; returns the matrix.
 
     The input holds all rows received so far.  Days whose rows were merged are
     skipped; a day that has gained rows since is merged again.  ``catch_up`` is
     how many waiting batches one merge may take; 1 merges them one at a time.
     """
-    store = MatrixStore(spark, root)
-    done = store.merged()
-    pending = [(day, digest) for day, digest in day_batches(lines, util, log).items()
-               if day.isoformat() not in done or done[day.isoformat()].digest != digest]
-    for i in range(0, len(pending), max(catch_up, 1)):
-        group = dict(pending[i:i + max(catch_up, 1)])
-        wanted = list(group)
-        first, last = wanted[0], wanted[-1]
-
-        def number_of_day(by_id: dict[str, int]) -> Callable[[F.Column], F.Column]:
-            numbers = F.create_map(*[F.lit(x) for day in wanted for x in (day, by_id[day.isoformat()])])
-            return lambda day: numbers[day]
-
-        store.merge(
-            {day.isoformat(): digest for day, digest in group.items()},
-            lines.where(_days_between("landed_at", first, last)
-                        & F.to_date("landed_at").isin(wanted)),
-            util.where(F.col("timeid").isin(wanted)),
-            log.where(_days_between("starttime", first, last) & F.to_date("starttime").isin(wanted)),
-            number_of_day,
-            horizon_days,
-        )
-    return store.current()
+    root = root.rstrip("/")
+    done = merged_batches(spark, root)
+    pending = {day: n for day, n in day_batches(lines, util, log).items() if done.get(day.isoformat()) != n}
+    waiting = list(pending)
+    for i in range(0, len(waiting), max(catch_up, 1)):
+        days = waiting[i:i + max(catch_up, 1)]
+        _merge(spark, root, {day.isoformat(): pending[day] for day in days},
+               lines.where(_on_days("landed_at", days)), util.where(F.col("timeid").isin(days)),
+               log.where(_on_days("starttime", days)), F.date_format("received", "yyyy-MM-dd"), horizon_days)
+    return stored_matrix(spark, root)
 
 
 # A backlog is merged a month of daily batches at a time.
@@ -272,7 +160,7 @@ BACKLOG_STEP = 31
 
 
 def upsert_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """The matrix of the tables in ``folder``, kept in a store of this application."""
+    """The matrix of the tables in ``folder``, kept in tables of this application."""
     root = W.job_folder(spark, "upsert") + "/" + hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
     return upsert_batches(
         spark, T.sensor_lines(spark, folder), T.utilization(spark, folder),

@@ -45,6 +45,11 @@ def job_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/aeromaint/{purpose}/{spark.sparkContext.applicationId}"
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def file_system(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds ``folder`` and its path there, for tasks that open single files."""
     local = folder.startswith("file:/") and not folder.startswith("file://")  # as Hadoop writes it

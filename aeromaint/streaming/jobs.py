@@ -21,6 +21,7 @@ from aeromaint.operators import maintenance as M
 from aeromaint.operators import matrix as MX
 from aeromaint.operators import sensors as SN
 from aeromaint.operators import utilization as U
+from aeromaint.sources import workspace as W
 from aeromaint.streaming import flights as FL
 
 BATCH = "batch_id"
@@ -33,14 +34,9 @@ def change_writer(folder: str):
     return write
 
 
-def _exists(spark: SparkSession, folder: str) -> bool:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
 def latest(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
     """The last change of each key in a change table (empty if none yet)."""
-    if not _exists(spark, folder):
+    if not W.folder_exists(spark, folder):
         return spark.createDataFrame([], schema)
     changes = spark.read.schema(f"{schema}, {BATCH} int").parquet(folder)
     cols = [c for c in changes.columns if c != BATCH]

@@ -28,12 +28,11 @@ def test_daily_batches_rebuild_the_matrix_and_resume(spark, scratch_dir):
 
     full = UP.upsert_batches(spark, lines, util, log, root)
     assert _rows(full) == FX.EXPECTED_MATRIX
-    store = UP.MatrixStore(spark, root)
-    assert list(store.merged()) == days
+    assert sorted(UP.merged_batches(spark, root)) == days
 
     again = UP.upsert_batches(spark, lines, util, log, root)
     assert _rows(again) == FX.EXPECTED_MATRIX
-    assert len(store.merged()) == len(days)
+    assert len(UP.merged_batches(spark, root)) == len(days)
 
 
 def test_catch_up_steps_give_the_same_table(spark, scratch_dir):
