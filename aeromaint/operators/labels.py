@@ -48,9 +48,13 @@ def positive_keys(events: DataFrame, horizon_days: int = S.HORIZON_DAYS) -> Data
 
 def label_keys(keys: DataFrame, events: DataFrame, horizon_days: int = S.HORIZON_DAYS) -> DataFrame:
     """Adds the label to every (aircraft_id, day) of ``keys``."""
-    pos = positive_keys(events, horizon_days).withColumn("_positive", F.lit(True))
+    return label_by_keys(keys, positive_keys(events, horizon_days))
+
+
+def label_by_keys(keys: DataFrame, positive: DataFrame) -> DataFrame:
+    """``label_keys`` with the distinct positive aircraft-days given."""
     return (
-        keys.join(pos, S.KEYS, "left")
+        keys.join(positive.withColumn("_positive", F.lit(True)), S.KEYS, "left")
         .withColumn(S.LABEL, label_name(F.col("_positive").isNotNull()))
         .drop("_positive")
     )

@@ -13,6 +13,9 @@ sensor lines be cut down to the requested files before they are parsed.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,14 +79,26 @@ def requested_kpis(util: DataFrame, keys: DataFrame) -> DataFrame:
     return U.daily_kpis(U.lookup_utilization(util, keys))
 
 
-def on_requested_days(util: DataFrame, keys: DataFrame) -> DataFrame:
-    """Utilization rows of the days asked for.
+# Keys that are written out in a filter; beyond, only their days are.
+MOST_WRITTEN_KEYS = 20_000
+
+
+def on_requested_keys(util: DataFrame, keys: DataFrame, most_written: int = MOST_WRITTEN_KEYS) -> DataFrame:
+    """Utilization rows of the (aircraft_id, day) keys, and no others.
 
-    The days, at most as many as the calendar has, become a plain filter that a
-    database or a Parquet scan applies itself; joins then see to the aircraft.
+    The keys become a plain filter, aircraft by day, that a database or a Parquet
+    scan applies itself.  Of more than ``most_written`` keys only the days, at most
+    as many as the calendar has, are written out, and a join sees to the aircraft.
     """
-    days = [row[S.DAY] for row in keys.select(S.DAY).distinct().collect()]
-    return util.where(F.col("timeid").isin(days))
+    written = keys.select(*S.KEYS).distinct().limit(most_written + 1).collect()
+    if len(written) > most_written:
+        days = [row[S.DAY] for row in keys.select(S.DAY).distinct().collect()]
+        return U.rows_of_keys(util.where(F.col("timeid").isin(days)), keys)
+    by_day: dict = {}
+    for row in written:
+        by_day.setdefault(row[S.DAY], []).append(row[S.AIRCRAFT])
+    wanted = [(F.col("timeid") == F.lit(day)) & F.col("aircraftid").isin(aircraft) for day, aircraft in by_day.items()]
+    return util.where(reduce(operator.or_, wanted, F.lit(False)))
 
 
 def key_features(keys: DataFrame, kpis: DataFrame, name_day_flights: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ others.  Its figure is the area under the ROC curve over all days together.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
@@ -15,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeromaint import schema as S
@@ -36,6 +37,17 @@ PARALLELISM = 4
 NO_EVENT_DAYS = 36_525
 
 
+def side_by_side(spark: SparkSession, work: Callable, items: list) -> list:
+    """``work`` of every item, a few at a time, in order.
+
+    Each call gets its own copy of the thread's Spark properties: shared ones
+    would mix up the queries that run at the same time.
+    """
+    calls = [partial(inheritable_thread_target(spark)(work), item) for item in items]
+    with ThreadPool(PARALLELISM) as pool:
+        return pool.map(lambda call: call(), calls)
+
+
 def aircraft_groups(rows: DataFrame, seed: int = S.DEFAULT_SEED) -> DataFrame:
     """Every aircraft with its group, 0 to 2: equal shares of the fleet in the order of a seeded hash."""
     order = Window.orderBy(MD.key_hash(seed, [S.AIRCRAFT]), S.AIRCRAFT)
@@ -77,6 +89,31 @@ def area_under_curve(scores: DataFrame) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="positive", numBins=0).evaluate(scores)
 
 
+def subsystem_area(rows: DataFrame, seed: int = S.DEFAULT_SEED) -> tuple[int, float | None]:
+    """Rows labelled Maintenance, and how well a tree with history ranks the days of unseen aircraft.
+
+    As for a candidate of ``compare_candidates``, but a group whose other aircraft
+    show one label only gets the same score on all its rows.  None if all rows
+    have the same label.
+    """
+    counts = {(r["group"], r[S.LABEL]): r["count"] for r in rows.groupBy("group", S.LABEL).count().collect()}
+    n_maintenance = sum(n for (_, label), n in counts.items() if label == S.MAINTENANCE)
+    if n_maintenance in (0, sum(counts.values())):
+        return n_maintenance, None
+    indexer = MD.fit_label_indexer(rows)
+    parts = []
+    for group in range(GROUPS):
+        own = rows.where(F.col("group") == group).withColumn("positive", (F.col(S.LABEL) == S.MAINTENANCE).cast("double"))
+        known = {label for (other, label) in counts if other != group}
+        if len(known) > 1:
+            fitted = fit_candidate(rows.where(F.col("group") != group), indexer, "decision_tree", "history", seed)
+            scored = MD.predict(fitted, own).withColumnRenamed("p_maintenance", "score")
+        else:
+            scored = own.withColumn("score", F.lit(float(known == {S.MAINTENANCE})))
+        parts.append(scored.select("positive", "score"))
+    return n_maintenance, area_under_curve(reduce(DataFrame.unionByName, parts))
+
+
 def compare_candidates(rows: DataFrame, seed: int = S.DEFAULT_SEED) -> list[tuple[str, str, int, float, bool]]:
     """(model, features, rows scored, area, chosen) per candidate.
 
@@ -93,7 +130,6 @@ def compare_candidates(rows: DataFrame, seed: int = S.DEFAULT_SEED) -> list[tupl
         scores = scores_on_unseen(rows, indexer, *candidate, seed)
         return *candidate, scores.count(), area_under_curve(scores)
 
-    with ThreadPool(PARALLELISM) as pool:
-        judged = pool.map(inheritable_thread_target(rows.sparkSession)(judge), CANDIDATES)
+    judged = side_by_side(rows.sparkSession, judge, CANDIDATES)
     best = min(judged, key=lambda one: (-one[3], one[0], one[1]))
     return [(*one, one is best) for one in judged]

@@ -77,7 +77,9 @@ def lookup_utilization(util: DataFrame, keys: DataFrame) -> DataFrame:
     A semi-join: keys are compared as values, a row matched by many keys
     appears once, and the key table may be as large as the data.
     """
+    return rows_of_keys(util, keys).select("aircraftid", "timeid", "flighthours", "flightcycles", "delayedminutes")
+
+
+def rows_of_keys(util: DataFrame, keys: DataFrame) -> DataFrame:
     wanted = keys.select(F.col(S.AIRCRAFT).alias("aircraftid"), F.col(S.DAY).alias("timeid"))
-    return util.join(wanted, ["aircraftid", "timeid"], "left_semi").select(
-        "aircraftid", "timeid", "flighthours", "flightcycles", "delayedminutes"
-    )
+    return util.join(wanted, ["aircraftid", "timeid"], "left_semi")

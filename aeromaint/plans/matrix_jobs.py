@@ -157,6 +157,24 @@ def build_matrix(spark: SparkSession, folder: str, out_folder: str | None = None
     return stored
 
 
+def matrix_from_key_tables(spark: SparkSession, folder: str, buckets: int = 200, prefix: str | None = None) -> DataFrame:
+    """The labelled matrix from three stored tables that are bucketed alike.
+
+    Daily sums, sensor averages and positive days are stored as the catalog tables
+    ``<prefix>_kpis``, ``_sensor`` and ``_positive`` (a new prefix by default), which
+    later jobs can join by aircraft and day without a shuffle too.
+    """
+    out = W.new_folder(spark, "key-tables")
+    prefix = prefix or f"aeromaint_{out.rsplit('/', 1)[1]}"
+    tables = {
+        "kpis": U.complete_kpis(daily_kpis(spark, folder)), "sensor": daily_sensor_avg(spark, folder),
+        "positive": L.positive_keys(unscheduled_events(spark, folder)),
+    }
+    kpis, sensor, positive = (
+        T.stored_by_key(rows, f"{prefix}_{name}", f"{out}/{name}", buckets) for name, rows in tables.items())
+    return L.label_by_keys(MX.join_kpis_sensors(kpis, sensor), positive).select(*MX.MATRIX_COLUMNS)
+
+
 def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return MX.coverage_gaps(daily_kpis(spark, folder), daily_sensor_avg(spark, folder))
 

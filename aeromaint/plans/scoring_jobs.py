@@ -73,11 +73,11 @@ def classify_flights(requests: DataFrame, flights: DataFrame, util: DataFrame, m
 def classify_from_files(requests: DataFrame, sensor_folder: str, util: DataFrame, model: PipelineModel,
                         glob: str = "*.csv") -> DataFrame:
     """``classify_flights`` from a folder of sensor files: only files named for a
-    requested aircraft and day are opened, only utilization of requested days is fetched."""
+    requested aircraft and day are opened, only utilization of these aircraft-days is fetched."""
     keys = SC.requested_keys(requests)
     listed = SC.lines_for_keys(SF.list_sensor_files(requests.sparkSession, sensor_folder, glob), keys)
     flights = SN.flight_summary(SF.read_listed_files(listed, sensor_folder))
-    return classify_flights(requests, flights, SC.on_requested_days(util, keys), model)
+    return classify_flights(requests, flights, SC.on_requested_keys(util, keys), model)
 
 
 def classify_day(lines: DataFrame, util: DataFrame, model: PipelineModel,

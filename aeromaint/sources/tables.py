@@ -41,6 +41,17 @@ def scoring_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, S.REQUESTS)
 
 
+def stored_by_key(df: DataFrame, table: str, folder: str, buckets: int = 200) -> DataFrame:
+    """``df`` stored as the catalog table ``table`` in ``folder``, bucketed and sorted by aircraft and day.
+
+    Tables with equal ``buckets`` are joined and grouped by aircraft and day without
+    a shuffle, run after run.
+    """
+    (df.write.mode("overwrite").format("parquet").option("path", folder)
+     .bucketBy(buckets, *S.KEYS).sortBy(*S.KEYS).saveAsTable(table))
+    return df.sparkSession.table(table)
+
+
 def contents_tag(spark: SparkSession, folder: str, names: list[str]) -> str:
     """A digest of the named tables' files: their paths, sizes and times of change.
 

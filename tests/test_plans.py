@@ -65,3 +65,14 @@ def test_shuffle_width_follows_input_size():
 
     assert SS.shuffle_partitions_for(10 * SS.MiB) == 200
     assert SS.shuffle_partitions_for(100 * 1024**4) == 409600
+
+
+def test_tables_stored_by_key_join_without_a_shuffle(spark, data_root):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        matrix = MJ.matrix_from_key_tables(spark, f"{data_root}/sf0.001", buckets=4)
+        plan = matrix._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("SortMergeJoin") == 2 and "Exchange" not in plan

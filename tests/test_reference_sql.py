@@ -32,6 +32,7 @@ CASES = {
     "load_source_tables": (SO.load_source_tables, R.SOURCE_COUNTS),
     "join_kpis_sensors": (MJ.join_kpis_sensors, R.KPI_SENSOR_JOIN),
     "build_matrix": (MJ.build_matrix, R.LABELLED_MATRIX),
+    "matrix_from_key_tables": (MJ.matrix_from_key_tables, R.LABELLED_MATRIX),
     "coverage_gaps": (MJ.coverage_gaps, R.COVERAGE_GAPS),
     "label_horizon": (MJ.label_horizon, R.HORIZON_LABELS),
     "maintenance_fanout": (MJ.maintenance_fanout, R.MAINTENANCE_PAIRS),
