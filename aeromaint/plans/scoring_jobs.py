@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromaint import schema as S
+from aeromaint.functions import parsing as P
 from aeromaint.operators import explanations as EX
 from aeromaint.operators import model as MD
 from aeromaint.operators import scoring as SC
@@ -80,9 +81,8 @@ def classify_from_files(requests: DataFrame, sensor_folder: str, util: DataFrame
     return classify_flights(requests, flights, SC.on_requested_keys(util, keys), model)
 
 
-def classify_day(lines: DataFrame, util: DataFrame, model: PipelineModel,
-                 day: datetime.date) -> DataFrame:
-    """Every aircraft that can be scored on ``day``, with its verdict.
+def day_features(lines: DataFrame, util: DataFrame, day: datetime.date) -> DataFrame:
+    """The features of every aircraft that can be scored on ``day``.
 
     Only sensor files whose name starts with the day's ddmmyy token are read;
     the prefix test is pushed into the Parquet scan.
@@ -92,10 +92,15 @@ def classify_day(lines: DataFrame, util: DataFrame, model: PipelineModel,
     flights = SN.flight_summary(day_lines).where(F.col("name_day") == F.lit(day))
     sensor = SN.daily_sensor_avg(flights, day_from="name_day")
     kpis = U.complete_kpis(U.daily_kpis(util.where(F.col("timeid") == F.lit(day))))
-    feats = kpis.select(*S.KEYS, "FH", "FC", "DM").join(
+    return kpis.select(*S.KEYS, "FH", "FC", "DM").join(
         sensor.select(*S.KEYS, "SensorAVG"), S.KEYS
     )
-    scored = MD.predict(model, feats)
+
+
+def classify_day(lines: DataFrame, util: DataFrame, model: PipelineModel,
+                 day: datetime.date) -> DataFrame:
+    """Every aircraft that can be scored on ``day``, with its verdict."""
+    scored = MD.predict(model, day_features(lines, util, day))
     return scored.select(
         S.AIRCRAFT,
         S.DAY,
@@ -108,11 +113,16 @@ def classify_day(lines: DataFrame, util: DataFrame, model: PipelineModel,
 
 
 def latest_scorable_day(lines: DataFrame, util: DataFrame) -> datetime.date | None:
-    """The most recent day on which at least one aircraft can be scored."""
-    sensor = SN.daily_sensor_avg(SN.flight_summary(lines), day_from="name_day")
-    kpis = U.complete_kpis(U.daily_kpis(util))
-    row = kpis.select(*S.KEYS).join(sensor.select(*S.KEYS), S.KEYS).agg(F.max(S.DAY)).first()
-    return row[0] if row else None
+    """The most recent day on which at least one aircraft can be scored.
+
+    File names and utilization tell the days in question, at most as many as the
+    calendar has.  They are tried from the last one back, and only their files are read.
+    """
+    named = lines.select(P.aircraft_from_filename("file_name").alias(S.AIRCRAFT),
+                         P.day_from_filename("file_name").alias(S.DAY)).distinct()
+    days = U.complete_kpis(U.daily_kpis(util)).join(named, S.KEYS).select(S.DAY).distinct().collect()
+    return next((day for day in sorted((r[S.DAY] for r in days), reverse=True)
+                 if not day_features(lines, util, day).isEmpty()), None)
 
 
 # -- registered jobs --------------------------------------------------------------
