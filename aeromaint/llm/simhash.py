@@ -5,12 +5,12 @@ than half of the hashes of the document's word shingles.  Two documents are
 linked when their fingerprints differ in few bits, and linked documents form
 groups.
 
-Search: the fingerprint is cut into segments, and within each segment every
-value at most one bit away is looked up while the other segments stay as they
-are.  Two fingerprints that differ in at most two bits always meet under such
-a key.  A key is met by at most 65 different fingerprints, so no list of
-candidates grows with the corpus, however many near copies a text has.  The
-full distance of each match is verified before it counts.
+Search: a table per segment of the fingerprint lists the fingerprints by the
+segment's value.  Each fingerprint looks up, in every table, all values a few
+bits from its own, and the full distance of each match is verified.  Where very
+many fingerprints share a segment, as in a large group of near copies, the whole
+fingerprint takes the place of the segment, so that candidates stay in
+proportion to the corpus.
 """
 
 from __future__ import annotations
@@ -60,25 +60,78 @@ def fingerprint_hex(value: Column) -> Column:
     return F.lower(F.lpad(F.hex(value), 16, "0"))
 
 
-def segment_balls(segments: int, radius: int) -> list[int]:
-    """Masks that change at most ``radius`` (0 or 1) bits within one segment."""
-    width = BITS // segments
-    flips = [1 << (segment * width + bit) for segment in range(segments) for bit in range(width)]
-    masks = [0, *flips] if radius else [0]
-    return [m - (1 << BITS) if m >= 1 << (BITS - 1) else m for m in masks]
+def signed(bits: int) -> int:
+    return bits - (1 << BITS) if bits >> (BITS - 1) else bits
 
 
-def fingerprint_links(nodes: DataFrame, max_distance: int = 2, segments: int = 4) -> DataFrame:
+def lookups(max_distance: int, segments: int) -> list[tuple[int, int, int]]:
+    """(segment, its mask, bits to flip) of every table value that a fingerprint looks up.
+
+    Bits that differ are spread over the segments, so one of the first
+    ``max_distance % segments + 1`` holds at most ``max_distance // segments`` of
+    them, or one of the others at least one fewer.  Only those balls are searched.
+    """
+    radius, spare = divmod(max_distance, segments)
+    cuts = [BITS * i // segments for i in range(segments + 1)]
+    found = []
+    for segment, (low, high) in enumerate(itertools.pairwise(cuts)):
+        reach = radius if segment <= spare else radius - 1
+        for changed in range(reach + 1):
+            for flips in itertools.combinations(range(low, high), changed):
+                found.append((segment, signed((1 << high) - (1 << low)), signed(sum(1 << x for x in flips))))
+    return found
+
+
+def under_segments(nodes: DataFrame, values: list[tuple[int, int, int]]) -> DataFrame:
+    """(segment, value, node, print) for each of ``values``, as ``lookups`` states them."""
+    each = F.array(*(F.struct(*map(F.lit, v)) for v in values))
+    exploded = nodes.select("node", "print", F.explode(each).alias("at"))
+    value = F.col("print").bitwiseAND(F.col("at.col2")).bitwiseXOR(F.col("at.col3"))
+    return exploded.select(F.col("at.col1").alias("segment"), value.alias("value"), "node", "print")
+
+
+def fingerprint_links(nodes: DataFrame, max_distance: int = 2, segments: int = 2,
+                      crowd: int = BITS) -> DataFrame:
     """Links (node, other) that connect all fingerprints ``max_distance`` or fewer bits apart.
 
-    ``nodes`` has one row (node, print) for each different fingerprint.  All
-    fingerprints under a key are linked to one of them, not to each other.
+    ``nodes`` has one row (node, print) for each different fingerprint.  Few
+    segments mean long ones, which fewer fingerprints share, but larger balls
+    to look up.  Table entries of more than ``crowd`` fingerprints are not
+    paired one by one: ``crowded_links`` connects all that look them up.
+    """
+    if not 0 <= max_distance <= 2 or not 1 <= segments <= BITS:
+        raise ValueError("max_distance must be 0, 1 or 2, and segments from 1 to 64")
+    values, entry = lookups(max_distance, segments), ["segment", "value"]
+    table = under_segments(nodes, [v for v in values if v[2] == 0])
+    crowded = table.groupBy(entry).count().where(F.col("count") > crowd).select(entry)
+    entries = (
+        table.join(crowded, entry, "left_anti")
+        .groupBy(entry).agg(F.collect_list(F.struct("node", "print")).alias("members"))
+        .unionByName(crowded, allowMissingColumns=True)
+    )
+
+    def is_near(member: Column) -> Column:
+        distance = F.bit_count(member["print"].bitwiseXOR(F.col("print")))
+        return (member["print"] > F.col("print")) & (distance <= max_distance)
+
+    matches = under_segments(nodes, values).join(entries, entry).select(
+        "node", "print", F.filter("members", is_near).alias("near"))
+    matches = stored(matches.where("near is null or size(near) > 0"), "fingerprint-matches")
+    pairs = matches.select("node", F.explode("near.node").alias("other"))
+    in_crowds = matches.where("near is null").select("node", "print").distinct()
+    return pairs.union(crowded_links(in_crowds, max_distance))
+
+
+def crowded_links(nodes: DataFrame, max_distance: int) -> DataFrame:
+    """Links like those of ``fingerprint_links``, for fingerprints that crowd together.
+
+    Keys are the whole fingerprint with at most one bit changed.  Two
+    fingerprints at most two bits apart meet under one, and at most 65 different
+    ones meet there.  They are linked to one of them, not to each other.
     """
-    if not 0 <= max_distance <= 2 or BITS % segments:
-        raise ValueError("max_distance must be 0, 1 or 2, and segments must divide 64")
-    masks = segment_balls(segments, min(max_distance, 1))
-    keyed = nodes.select("node", "print", F.explode(F.array(*map(F.lit, masks))).alias("mask"))
-    keyed = keyed.select("node", "print", F.col("print").bitwiseXOR(F.col("mask")).alias("key"))
+    flips = [0, *(signed(1 << bit) for bit in range(BITS))] if max_distance else [0]
+    keyed = nodes.select("node", "print", F.explode(F.array(*map(F.lit, flips))).alias("flip"))
+    keyed = keyed.select("node", "print", F.col("print").bitwiseXOR(F.col("flip")).alias("key"))
     # Two bits apart: any two under a key are linked, so the first one stands
     # for all.  One bit apart: only the fingerprint that equals the key does.
     exact_first = [] if max_distance == 2 else [F.col("print") != F.col("key")]

@@ -1,9 +1,12 @@
 """SimHash groups, components and neighbours against brute force."""
 
+import itertools
 import math
 import random
+import re
 
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from aeromaint.llm import components, neighbours, simhash
@@ -49,14 +52,37 @@ def test_links_connect_what_is_near(spark):
         prints[node] = near - (1 << 64) if near >> 63 else near
     nodes = {p: n for n, p in reversed(prints.items())}
     frame = spark.createDataFrame([(n, p) for p, n in nodes.items()], "node long, print long")
-    for distance in (0, 1, 2):
-        links = simhash.fingerprint_links(frame, distance).collect()
-        bits = {n: p & ((1 << 64) - 1) for p, n in nodes.items()}
+    bits = {n: p & ((1 << 64) - 1) for p, n in nodes.items()}
+    # (distance, segments, largest table entry that is paired one by one)
+    for distance, segments, crowd in [(0, 2, 64), (1, 2, 64), (1, 2, 1), (2, 1, 64), (2, 2, 64), (2, 2, 3), (2, 2, 0),
+                                      (2, 3, 64), (2, 5, 4)]:
+        links = simhash.fingerprint_links(frame, distance, segments, crowd).collect()
+        assert all((bits[r["node"]] ^ bits[r["other"]]).bit_count() <= distance for r in links)
         want = smallest_reachable(sorted(bits), lambda a, b: (bits[a] ^ bits[b]).bit_count() <= distance)
         pairs = {(r["node"], r["other"]) for r in links} | {(r["other"], r["node"]) for r in links}
         assert smallest_reachable(sorted(bits), lambda a, b: (a, b) in pairs) == want
 
 
+def test_lookups_reach_every_near_fingerprint():
+    for distance, segments, count in [(2, 1, 2081), (2, 2, 34), (2, 3, 3), (2, 4, 3), (1, 2, 2), (1, 1, 65)]:
+        values = simhash.lookups(distance, segments)
+        assert len(values) == len(set(values)) == count
+        for flips in itertools.combinations(range(0, 64, 3), distance):
+            other = sum(1 << bit for bit in flips)
+            assert any((other & mask) == flip for _, mask, flip in
+                       ((s, m & (2**64 - 1), f & (2**64 - 1)) for s, m, f in values))
+
+
+def test_fingerprint_bits_by_counting(spark):
+    texts = ["One  two\tTHREE four", "a b", "word", "x y z " * 50, "\u00c9t\u00e9 \u00a0 was WARM", "1 2 3 4 5"]
+    for text in texts:
+        words = [w for w in re.split("[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text)) if w]
+        width = min(3, len(words))
+        hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + width]).encode(), 42) for i in range(len(words) - width + 1)]
+        want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert simhash.text_fingerprint(text.encode(), 3) & (2**64 - 1) == want
+
+
 def test_near_copies_share_a_group_and_odd_texts_do_not_fail(spark, documents):
     random.seed(4)
     long_text = " ".join(random.choices(WORDS, k=3000))
