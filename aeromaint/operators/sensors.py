@@ -88,32 +88,43 @@ def typed_readings(bound: DataFrame) -> DataFrame:
     )
 
 
-def flight_profile(lines: DataFrame) -> DataFrame:
-    """Everything known about each flight, one row per distinct file_name.
+def fields_once(lines: DataFrame) -> DataFrame:
+    """The typed fields of every line, once per (file_name, line_no); no text is kept.
 
-    Columns: file_name, aircraft_id, name_day, first_day, n_values,
-    sum_values, flight_avg, earliest_reading, last_reading, landed_at.
-    ``first_day`` is the day of the date field of the first non-empty line
-    after the header.  Queries select the columns they need and Catalyst
-    prunes the unused aggregates.
+    ``filled_no`` is the number of a line that has text after the header.
     """
-    body = _is_body()
     # Copies of a line are equal, so the smallest of each figure is the figure.
-    once = (
+    return (
         bind_fields(lines)
         .select(
             "file_name", "line_no", "landed_at",
-            F.when(body & (F.col("line") != ""), F.col("line_no")).alias("filled_no"),
+            F.when(_is_body() & (F.col("line") != ""), F.col("line_no")).alias("filled_no"),
             P.usable_value("value_text").alias("value"),
             P.parse_reading_time("date_text").alias("reading_time"),
         )
         .groupBy("file_name", "line_no")
         .agg(*(F.min(c).alias(c) for c in ("landed_at", "filled_no", "value", "reading_time")))
     )
+
+
+def _first_day() -> Column:
+    return F.min_by(F.to_date("reading_time"), "filled_no")
+
+
+def flight_profile(lines: DataFrame) -> DataFrame:
+    """Everything known about each flight, one row per distinct file_name.
+
+    Columns: file_name, aircraft_id, name_day, first_day, n_values,
+    sum_values, flight_avg, earliest_reading, last_reading, landed_at.
+    ``first_day`` is the day of the date field of the first non-empty line
+    after the header.  Queries select the columns they need and Catalyst
+    prunes the unused aggregates.
+    """
+    body = _is_body()
     # min_by over a date keeps every aggregation buffer fixed-width, so the
     # per-file step is a hash aggregation with a map-side partial step.
-    per_file = once.groupBy("file_name").agg(
-        F.min_by(F.to_date("reading_time"), "filled_no").alias("first_day"),
+    per_file = fields_once(lines).groupBy("file_name").agg(
+        _first_day().alias("first_day"),
         F.count(F.when(body, F.col("value"))).alias("n_values"),
         F.sum(F.when(body, F.col("value"))).alias("sum_values"),
         F.min(F.when(body, F.col("reading_time"))).alias("earliest_reading"),
@@ -271,26 +282,31 @@ def flights_per_aircraft(lines: DataFrame) -> DataFrame:
 QUANTILE_ACCURACY = 10_000
 
 
+# Size of the sketch kept of each flight's readings.  Days of fewer readings give
+# their exact median; beyond that its rank is off by about n / 400.
+SKETCH_SIZE = 1_000
+
+
 def daily_sensor_median(lines: DataFrame) -> DataFrame:
     """Approximate median of all usable readings per aircraft-day.
 
     Readings are dated by their flight's first-line day, the same grouping
-    as ``daily_sensor_avg``.  ``percentile_approx`` is a mergeable sketch,
-    so a hot aircraft-day is summarised per task before the shuffle.
+    as ``daily_sensor_avg``.  One pass takes each flight's day together with a
+    sketch of its readings, and only the sketches are merged by day.  Sketches
+    sample at random, so large days may give a neighbouring reading when run again.
     """
-    deduped = dedupe_sensor_lines(lines)
-    bound = bind_fields(deduped)
-    flights = dated_flights(flight_profile(lines)).select("file_name", S.AIRCRAFT, S.DAY)
-    values = bound.where(_is_body()).select(
-        "file_name", P.usable_value("value_text").alias("value")
-    ).where(F.col("value").isNotNull())
+    value = F.when(_is_body(), F.col("value"))
+    flights = fields_once(lines).groupBy("file_name").agg(
+        _first_day().alias(S.DAY),
+        F.count(value).alias("n_values"),
+        F.kll_sketch_agg_double(value, SKETCH_SIZE).alias("sketch"),
+    )
     return (
-        values.join(flights, "file_name")
-        .groupBy(S.AIRCRAFT, S.DAY)
-        .agg(
-            F.count("*").alias("n_values"),
-            F.percentile_approx("value", 0.5, QUANTILE_ACCURACY).alias("median_value"),
-        )
+        flights.where(F.col(S.DAY).isNotNull() & (F.col("n_values") > 0))
+        .groupBy(P.aircraft_from_filename("file_name").alias(S.AIRCRAFT), S.DAY)
+        .agg(F.sum("n_values").alias("n_values"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+        .select(S.AIRCRAFT, S.DAY, "n_values",
+                F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)).alias("median_value"))
     )
 
 

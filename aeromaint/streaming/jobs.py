@@ -3,8 +3,9 @@
 Every query writes through ``foreachBatch`` into a change table with one
 partition per micro-batch id, overwritten when a batch is replayed, so a
 restart from the checkpoint never counts a batch twice.  The current result
-is the latest change of each key.  Checkpoints and change tables live under
-folders the caller names.
+is the latest change of each key.  Changes that later micro-batches look up are
+also filed by day, so that each reads only the days it touches.  Checkpoints and
+change tables live under folders the caller names.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeromaint import schema as S
+from aeromaint.functions import parsing as P
 from aeromaint.operators import labels as L
 from aeromaint.operators import maintenance as M
 from aeromaint.operators import matrix as MX
@@ -25,21 +27,42 @@ from aeromaint.sources import workspace as W
 from aeromaint.streaming import flights as FL
 
 BATCH = "batch_id"
+FILED = "filed_day"
 
 
-def change_writer(folder: str):
-    """A ``foreachBatch`` function writing each micro-batch to its own partition."""
+def change_writer(folder: str, day: str | None = None):
+    """A ``foreachBatch`` function writing each micro-batch to its own partition,
+    filed by the date column ``day`` if one is named."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/{BATCH}={batch_id:09d}")
+        path = f"{folder}/{BATCH}={batch_id:09d}"
+        if day is None:
+            batch.write.mode("overwrite").parquet(path)
+        else:
+            filed = batch.withColumn(FILED, F.col(day)).hint("rebalance", FILED)
+            filed.write.mode("overwrite").partitionBy(FILED).parquet(path)
     return write
 
 
-def latest(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
+def filed_under(days: DataFrame) -> Column:
+    """Whether a change is filed under one of ``days`` (one date column) or under none.
+
+    The days of one micro-batch are few enough to name in a filter, which
+    then picks the folders to read.
+    """
+    wanted = [r[0] for r in days.distinct().collect() if r[0] is not None]
+    return F.col(FILED).isin(wanted) | F.col(FILED).isNull()
+
+
+def latest(spark: SparkSession, folder: str, keys: list[str], schema: str,
+           where: Column | None = None) -> DataFrame:
     """The last change of each key in a change table (empty if none yet)."""
     if not W.folder_exists(spark, folder):
         return spark.createDataFrame([], schema)
-    changes = spark.read.schema(f"{schema}, {BATCH} int").parquet(folder)
-    cols = [c for c in changes.columns if c != BATCH]
+    filed = f", {FILED} date" if where is not None else ""
+    changes = spark.read.schema(f"{schema}{filed}, {BATCH} int").parquet(folder)
+    if where is not None:
+        changes = changes.where(where)
+    cols = [c for c in changes.columns if c not in (BATCH, FILED)]
     last = changes.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("r"))
     return last.select("r.*")
 
@@ -69,6 +92,7 @@ FLIGHT_SCHEMA = (
     "file_name string, aircraft_id string, name_day date, first_day date, n_values bigint, "
     "flight_avg double"
 )
+DAY_SCHEMA = "file_name string, aircraft_id string, day date, flight_avg double, counts boolean"
 MATRIX_SCHEMA = (
     "aircraft_id string, day date, FH double, FC bigint, DM bigint, SensorAVG double, "
     "label string, present boolean"
@@ -76,7 +100,7 @@ MATRIX_SCHEMA = (
 
 
 def _flight_handler(folder: str) -> Callable[[DataFrame, int], None]:
-    write = change_writer(f"{folder}/flights")
+    write = change_writer(f"{folder}/flights", "name_day")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         FL.keep_lines(batch, f"{folder}/lines", batch_id)
@@ -100,19 +124,37 @@ def daily_sensor_avg_stream(spark: SparkSession, lines: DataFrame, folder: str)
     return SN.daily_sensor_avg(flight_summary_stream(spark, lines, folder))
 
 
-def matrix_updates(spark: SparkSession, names: DataFrame, util: DataFrame, log: DataFrame,
+def day_changes(spark: SparkSession, names: DataFrame, folder: str) -> DataFrame:
+    """The named files' flights under every day they count for or once did.
+
+    ``counts`` is false under a day that a flight has left, as when its first
+    line arrived after others.
+    """
+    same_name_days = filed_under(names.select(P.day_from_filename("file_name")))
+    versions = (
+        spark.read.schema(f"{FLIGHT_SCHEMA}, {FILED} date, {BATCH} int").parquet(f"{folder}/flights")
+        .where(same_name_days).join(names, "file_name", "left_semi")
+    )
+    now = F.max_by(F.struct("first_day", "flight_avg"), BATCH).over(Window.partitionBy("file_name"))
+    return SN.dated_flights(versions.withColumn("now", now)).select(
+        "file_name", *S.KEYS, F.col("now.flight_avg").alias("flight_avg"),
+        (F.col("now.first_day").eqNullSafe(F.col(S.DAY)) & F.col("now.flight_avg").isNotNull()).alias("counts"),
+    ).distinct()
+
+
+def matrix_updates(spark: SparkSession, touched: DataFrame, util: DataFrame, log: DataFrame,
                    folder: str) -> DataFrame:
-    """Matrix rows of every aircraft-day that the named files belong to or once did.
+    """Matrix rows of the aircraft-days in ``touched``, from the flights filed under them.
 
     ``present`` is false for a day that no longer has a row, as when its only
     flight turned out to belong to another day.
     """
-    versions = spark.read.schema(f"{FLIGHT_SCHEMA}, {BATCH} int").parquet(f"{folder}/flights")
-    keys = (SN.dated_flights(versions.join(names, "file_name", "left_semi"))
-            .select(*S.KEYS).distinct())
-    flights = SN.dated_flights(current_flights(spark, folder)).join(keys, S.KEYS, "left_semi")
+    keys = touched.select(*S.KEYS).distinct()
+    filed = latest(spark, f"{folder}/flight-days", ["file_name", *S.KEYS], DAY_SCHEMA,
+                   filed_under(keys.select(S.DAY)))
+    flights = filed.where("counts").join(keys, S.KEYS, "left_semi")
     kpis = U.daily_kpis(U.lookup_utilization(util, keys))
-    features = MX.join_kpis_sensors(kpis, SN.daily_sensor_avg(flights.drop(S.DAY)))
+    features = MX.join_kpis_sensors(kpis, SN.daily_sensor_avg(flights, S.DAY))
     rows = L.label_keys(features, M.unscheduled_events(log)).select(*MX.MATRIX_COLUMNS)
     return keys.join(rows, S.KEYS, "left").withColumn("present", F.col(S.LABEL).isNotNull())
 
@@ -122,11 +164,15 @@ def build_matrix_stream(spark: SparkSession, lines: DataFrame, util: DataFrame,
     """The labelled matrix kept current while ``lines`` (a stream) is consumed;
     utilization and the maintenance log are read as tables."""
     keep_flights, write = _flight_handler(folder), change_writer(f"{folder}/matrix")
+    days_folder = f"{folder}/flight-days"
+    file_by_day = change_writer(days_folder, S.DAY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keep_flights(batch, batch_id)
         names = batch.select("file_name").distinct()
-        write(matrix_updates(spark, names, util, log, folder), batch_id)
+        file_by_day(day_changes(spark, names, folder), batch_id)
+        touched = spark.read.schema(DAY_SCHEMA).parquet(f"{days_folder}/{BATCH}={batch_id:09d}")
+        write(matrix_updates(spark, touched, util, log, folder), batch_id)
 
     run_to_end(lines, f"{folder}/checkpoint", handle)
     current = latest(spark, f"{folder}/matrix", S.KEYS, MATRIX_SCHEMA)
