@@ -25,7 +25,7 @@ CENTURY_PIVOT = 69
 # A reading value is usable when, trimmed of white space, it is a plain
 # decimal number with '.' as point.
 _DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _REQUEST_DAY_PATTERN = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{2})\z"
 _NAME_DAY_PATTERN = r"^([0-9]{2})([0-9]{2})([0-9]{2})"
 
@@ -95,14 +95,11 @@ def parse_request_day(text: Column | str) -> Column:
 def parse_reading_time(text: Column | str) -> Column:
     """Reading time: the first 19 characters read as yyyy-MM-dd HH:mm:ss.
 
-    Built from its parts with ``try_make_timestamp_ntz`` so that the result
-    carries no time zone and an impossible time gives null.
+    It carries no time zone.  The pattern keeps out the other forms that the
+    cast reads, and an impossible time gives null.
     """
     head = F.substring(_col(text), 1, 19)
-    ok = head.rlike(_TIMESTAMP_PATTERN)
-    spans = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
-    parts = [F.substring(head, pos, n).cast("int") for pos, n in spans]
-    return F.when(ok, F.try_make_timestamp_ntz(*parts))
+    return F.when(head.rlike(_TIMESTAMP_PATTERN), head.try_cast("timestamp_ntz"))
 
 
 def parse_reading_day(text: Column | str) -> Column:
@@ -126,7 +123,12 @@ def truncate_to_long(c: Column | str) -> Column:
     return _col(c).cast("long")
 
 
-def field_by_name(fields: Column, header_fields: Column, name: str) -> Column:
+def field_position(header: Column | str, separator: str, name: str) -> Column:
+    """The place of a field in a header line, from 1; null when absent."""
+    position = F.array_position(F.split(_col(header), separator, -1), F.lit(name))
+    return F.nullif(position.cast("int"), F.lit(0))
+
+
+def field_by_name(fields: Column, header: Column | str, separator: str, name: str) -> Column:
     """The field of a split line bound by its header name; null when absent."""
-    pos = F.array_position(header_fields, F.lit(name))
-    return F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
+    return F.try_element_at(fields, field_position(header, separator, name))

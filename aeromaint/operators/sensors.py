@@ -43,12 +43,14 @@ def dedupe_sensor_lines(lines: DataFrame) -> DataFrame:
 def _headers(lines: DataFrame) -> DataFrame:
     """One header per file.  The filter on line 0 reaches the Parquet reader,
     and only the name and text columns are read; copies are identical, so a
-    distinct on (file_name, line) leaves one row per file."""
+    distinct on (file_name, line) leaves one row per file.  ``date_at`` and
+    ``value_at`` are the places of the two fields, looked up once per file."""
     return (
         lines.where(F.col("line_no") == 0)
         .select("file_name", F.col("line").alias("header"))
         .distinct()
-        .withColumn("header_fields", F.split(F.col("header"), S.SENSOR_SEPARATOR, -1))
+        .withColumn("date_at", P.field_position("header", S.SENSOR_SEPARATOR, S.DATE_FIELD))
+        .withColumn("value_at", P.field_position("header", S.SENSOR_SEPARATOR, S.VALUE_FIELD))
     )
 
 
@@ -61,9 +63,9 @@ def bind_fields(deduped: DataFrame) -> DataFrame:
     fields = F.split(F.col("line"), S.SENSOR_SEPARATOR, -1)
     return (
         deduped.join(_headers(deduped), "file_name", "left")
-        .withColumn("date_text", P.field_by_name(fields, F.col("header_fields"), S.DATE_FIELD))
-        .withColumn("value_text", P.field_by_name(fields, F.col("header_fields"), S.VALUE_FIELD))
-        .drop("header_fields")
+        .withColumn("date_text", F.try_element_at(fields, F.col("date_at")))
+        .withColumn("value_text", F.try_element_at(fields, F.col("value_at")))
+        .drop("date_at", "value_at")
     )
 
 
@@ -221,12 +223,8 @@ def sensor_file_catalog(lines: DataFrame) -> DataFrame:
         F.count(F.when(F.col("line_no") >= 1, True)).alias("n_lines"),
         F.sum(F.col("copies") - 1).alias("n_repeated"),
         F.min("landed_at").alias("landed_at"),
-    ).join(_headers(lines).select("file_name", "header"), "file_name", "left")
-    header_fields = F.split(F.col("header"), S.SENSOR_SEPARATOR, -1)
-    has_date_value = F.coalesce(
-        F.array_contains(header_fields, S.DATE_FIELD) & F.array_contains(header_fields, S.VALUE_FIELD),
-        F.lit(False),
-    )
+    ).join(_headers(lines), "file_name", "left")
+    has_date_value = F.col("date_at").isNotNull() & F.col("value_at").isNotNull()
     name = F.col("file_name")
     name_ok = (F.length(name) == 30) & name.endswith(".csv") & P.day_from_filename(name).isNotNull()
     return per_file.select(

@@ -89,10 +89,11 @@ def flights(spark: SparkSession, lake: str) -> DataFrame:
     """
     files = lake_table(spark, lake, "files").select("file_name", "header")
     readings = lake_table(spark, lake, "readings").select("file_name", "line_no", "reading_time", "value")
-    fields, header = (F.split(F.col(c), S.SENSOR_SEPARATOR, -1) for c in ("line", "header"))
+    fields = F.split("line", S.SENSOR_SEPARATOR, -1)
     rejected = lake_table(spark, lake, "rejected").where("line != ''").join(files, "file_name").select(
         "file_name", "line_no",
-        P.parse_reading_time(P.field_by_name(fields, header, S.DATE_FIELD)).alias("reading_time"),
+        P.parse_reading_time(P.field_by_name(fields, "header", S.SENSOR_SEPARATOR, S.DATE_FIELD))
+        .alias("reading_time"),
         F.lit(None).cast("double").alias("value"))
     per_file = readings.unionByName(rejected).groupBy("file_name").agg(
         F.min_by(F.to_date("reading_time"), "line_no").alias("first_day"),
