@@ -3,6 +3,7 @@
 Each round points every node at the smallest node around it, first over its
 larger neighbours and then over its smaller ones.  The number of links never
 grows, and the rounds needed grow with the logarithm of a component's width.
+The links of a node that very many others point at stay spread over the tasks.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeromaint.llm.busy_keys import look_up
 from aeromaint.llm.tables import stored
 
 
@@ -27,7 +29,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     )
     seen = _summary(stars)
     while seen[0]:
-        stars = stored(_smaller_side(_larger_side(stars)), "components")
+        stars = stored(_smaller_side(_larger_side(stars, seen[0]), seen[0]), "components")
         now = _summary(stars)
         if now == seen:
             break
@@ -40,23 +42,28 @@ def _summary(stars: DataFrame) -> tuple:
     return tuple(row)
 
 
-def _larger_side(stars: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the smallest node around it."""
+def _with_least(links: DataFrame, total: int) -> DataFrame:
+    """Every link with ``least``, the smallest node that its ``node`` is linked to."""
+    least = links.groupBy("node").agg(F.min("component").alias("least"), F.count("*").alias("links"))
+    return look_up(links, least, "node", "links", total)
+
+
+def _larger_side(stars: DataFrame, total: int) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it; as many links as before."""
     both = stars.union(stars.select("component", "node"))
-    least = both.groupBy("node").agg(F.min("component").alias("least"))
     return (
-        both.where("component > node")
-        .join(least, "node")
+        _with_least(both, 2 * total)
+        .where("component > node")
         .select(F.col("component").alias("node"), F.least("node", "least").alias("component"))
     )
 
 
-def _smaller_side(stars: DataFrame) -> DataFrame:
+def _smaller_side(stars: DataFrame, total: int) -> DataFrame:
     """Link every smaller neighbour of a node, and the node, to the smallest of them."""
-    least = stars.groupBy("node").agg(F.min("component").alias("least"))
     others = (
-        stars.join(least, "node")
+        _with_least(stars, total)
         .where("component != least")
         .select(F.col("component").alias("node"), F.col("least").alias("component"))
     )
+    least = stars.groupBy("node").agg(F.min("component").alias("component"))
     return others.union(least).distinct()

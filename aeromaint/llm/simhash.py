@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aeromaint.llm.busy_keys import look_up
 from aeromaint.llm.components import connected_components
 from aeromaint.llm.tables import stored
 
@@ -159,12 +160,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     fingerprint(F.col(text_column), shingle_words).alias("print")),
         "fingerprints",
     )
-    nodes = prints.where("id is not null").groupBy("print").agg(F.min("id").alias("node"))
-    nodes = stored(nodes, "fingerprints")
-    groups = connected_components(fingerprint_links(nodes, max_distance), "node", "other")
+    nodes = stored(prints.groupBy("print").agg(F.min("id").alias("node"), F.count("*").alias("docs")), "fingerprints")
+    links = fingerprint_links(nodes.where("node is not null").select("node", "print"), max_distance)
+    groups = connected_components(links, "node", "other")
     component = nodes.join(groups, "node", "left").select(
-        "print", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(component, "print", "left").select(
+        "print", "docs", F.coalesce("component", "node").alias("component_id"))
+    return look_up(prints, component, "print", "docs", prints.count()).select(
         F.col("id").alias(id_column),
         fingerprint_hex(F.col("print")).alias("fingerprint"),
         F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id"),

@@ -9,7 +9,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from aeromaint.llm import components, neighbours, simhash
+from aeromaint.llm import busy_keys, components, neighbours, simhash
 
 WORDS = [f"word{i}" for i in range(300)]
 
@@ -37,6 +37,24 @@ def test_components_of_chains_rings_and_stars(spark):
     assert {k: v for k, v in got.items() if k != v} == want
 
 
+def test_lookup_with_a_key_of_most_rows(spark):
+    keys = [7] * 3000 + list(range(10, 2010)) + [None, 5000]
+    rows = spark.createDataFrame(list(enumerate(keys)), "row long, key long")
+    table = rows.where("key < 2000").groupBy("key").agg(F.count("*").alias("n"), F.max(F.col("key") * 2).alias("double"))
+    found = busy_keys.look_up(rows, table, "key", "n", rows.count())
+    assert sorted((r["row"], r["double"]) for r in found.collect()) == [
+        (row, key * 2) for row, key in enumerate(keys) if key is not None and key < 2000]
+    joins = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in joins and joins.count("strategy=broadcast") == 2
+
+
+def test_components_of_a_large_star_beside_pairs(spark):
+    links = [(1, x) for x in range(3, 3000)] + [(x, x + 1) for x in range(4001, 6001, 2)] + [(2999, 0)]
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b")
+    got = {r["node"]: r["component"] for r in found.collect() if r["node"] != r["component"]}
+    assert got == {x: 0 for x in (1, *range(3, 3000))} | {x + 1: x for x in range(4001, 6001, 2)}
+
+
 def test_components_of_no_links(spark):
     assert components.connected_components(spark.createDataFrame([], "a long, b long"), "a", "b").count() == 0
 
