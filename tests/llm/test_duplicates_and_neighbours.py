@@ -37,6 +37,13 @@ def test_components_of_chains_rings_and_stars(spark):
     assert {k: v for k, v in got.items() if k != v} == want
 
 
+def test_components_whatever_the_columns_are_called(spark):
+    links = [(1, 2), (3, 2), (3, 4), (9, 8), (6, 6)]
+    for a, b in [("node", "other"), ("other", "node"), ("component", "node")]:
+        found = components.connected_components(spark.createDataFrame(links, f"{a} long, {b} long"), a, b)
+        assert {tuple(r) for r in found.select("node", "component").collect()} == {(2, 1), (3, 1), (4, 1), (9, 8)}
+
+
 def test_lookup_with_a_key_of_most_rows(spark):
     keys = [7] * 3000 + list(range(10, 2010)) + [None, 5000]
     rows = spark.createDataFrame(list(enumerate(keys)), "row long, key long")
