@@ -62,6 +62,16 @@ def test_components_of_a_large_star_beside_pairs(spark):
     assert got == {x: 0 for x in (1, *range(3, 3000))} | {x + 1: x for x in range(4001, 6001, 2)}
 
 
+def test_rounds_over_few_links_take_one_join(spark, monkeypatch):
+    pairs = [(x, 1) for x in range(2, 2000)] + [(1999, 0)]
+    links = spark.createDataFrame(pairs, "node long, component long")
+    joins = components._with_least(links, len(pairs))._jdf.queryExecution().optimizedPlan().toString()
+    assert joins.count("Join ") == joins.count("strategy=broadcast") == 1
+    monkeypatch.setattr(components, "FEW_LINKS", 0)  # as with many links
+    found = components.connected_components(links, "node", "component")
+    assert {tuple(r) for r in found.select("node", "component").collect()} == {(x, 0) for x in range(1, 2000)}
+
+
 def test_components_of_no_links(spark):
     assert components.connected_components(spark.createDataFrame([], "a long, b long"), "a", "b").count() == 0
 
