@@ -19,16 +19,17 @@ from aeromaint.operators import sensors as SN
 LANDED_DAY = "landed_day"
 
 
-def keep_lines(batch: DataFrame, folder: str, batch_id: int) -> None:
-    """Store a micro-batch's lines; a replayed micro-batch replaces its own."""
-    days = batch.withColumn(LANDED_DAY, F.to_date("landed_at"))
-    days.write.mode("overwrite").partitionBy(LANDED_DAY).parquet(f"{folder}/batch_id={batch_id:09d}")
+def keep_lines(batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Store a micro-batch's lines and return them; a replayed micro-batch replaces its own."""
+    days, own = batch.withColumn(LANDED_DAY, F.to_date("landed_at")), f"{folder}/batch_id={batch_id:09d}"
+    days.write.mode("overwrite").partitionBy(LANDED_DAY).parquet(own)
+    schema = T.StructType([*batch.schema.fields, T.StructField(LANDED_DAY, T.DateType())])
+    return batch.sparkSession.read.schema(schema).parquet(own)
 
 
-def touched_flights(batch: DataFrame, folder: str) -> DataFrame:
-    """Flight rows, from all their stored lines, of the files in ``batch``."""
-    days = [r[0] for r in batch.select(F.to_date("landed_at")).distinct().collect()]
-    schema = T.StructType([*batch.schema.fields, T.StructField(LANDED_DAY, T.DateType())])
-    stored = batch.sparkSession.read.schema(schema).parquet(folder).where(F.col(LANDED_DAY).isin(days))
-    names = batch.select("file_name").distinct()
-    return SN.flight_summary(stored.join(names, "file_name", "left_semi").select(*batch.columns))
+def touched_flights(kept: DataFrame, folder: str) -> DataFrame:
+    """Flight rows, from all their stored lines, of the files in ``kept``, a stored micro-batch."""
+    days = [r[0] for r in kept.select(LANDED_DAY).distinct().collect()]
+    stored = kept.sparkSession.read.schema(kept.schema).parquet(folder).where(F.col(LANDED_DAY).isin(days))
+    names = kept.select("file_name").distinct()
+    return SN.flight_summary(stored.join(names, "file_name", "left_semi").drop(LANDED_DAY))

@@ -71,17 +71,13 @@ def run_to_end(stream_df: DataFrame, checkpoint: str,
                handle: Callable[[DataFrame, int], None]) -> None:
     """Process everything available now, in micro-batches, then stop.
 
-    A micro-batch is kept while ``handle`` reads it, so its files are read once.
+    Micro-batches may be larger than the memory, so none is held there.
     """
-    def kept(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if not batch.isEmpty():
-                handle(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    q = (stream_df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(kept)
+    def filled(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            handle(batch, batch_id)
+
+    q = (stream_df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(filled)
          .trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
@@ -103,8 +99,8 @@ def _flight_handler(folder: str) -> Callable[[DataFrame, int], None]:
     write = change_writer(f"{folder}/flights", "name_day")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        FL.keep_lines(batch, f"{folder}/lines", batch_id)
-        write(FL.touched_flights(batch, f"{folder}/lines"), batch_id)
+        kept = FL.keep_lines(batch, f"{folder}/lines", batch_id)
+        write(FL.touched_flights(kept, f"{folder}/lines"), batch_id)
 
     return handle
 
@@ -169,7 +165,7 @@ def build_matrix_stream(spark: SparkSession, lines: DataFrame, util: DataFrame,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keep_flights(batch, batch_id)
-        names = batch.select("file_name").distinct()
+        names = spark.read.schema(FLIGHT_SCHEMA).parquet(f"{folder}/flights/{BATCH}={batch_id:09d}").select("file_name")
         file_by_day(day_changes(spark, names, folder), batch_id)
         touched = spark.read.schema(DAY_SCHEMA).parquet(f"{days_folder}/{BATCH}={batch_id:09d}")
         write(matrix_updates(spark, touched, util, log, folder), batch_id)
