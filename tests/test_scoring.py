@@ -51,3 +51,11 @@ def test_fleet_day(spark, model):
     rows = SJ.classify_day(FX.sensor_lines(spark), FX.utilization(spark), model, dt.date(2015, 3, 1)).collect()
     assert [(r["aircraft_id"], r["FC"], r["SensorAVG"]) for r in rows] == [("XY-AAA", 3, 40.0)]
     assert SJ.latest_scorable_day(FX.sensor_lines(spark), FX.utilization(spark)) == dt.date(2015, 3, 10)
+
+
+def test_utilization_of_keys_on_thousands_of_days(spark):
+    rows = spark.range(6000).selectExpr(
+        "concat('XY-', id % 3) as aircraftid", "date_add(date'2000-01-01', cast(id div 2 as int)) as timeid")
+    keys = rows.where("aircraftid = 'XY-1'").selectExpr("aircraftid as aircraft_id", "timeid as day")
+    found = SC.on_requested_keys(rows, keys)
+    assert found.count() == 2000 and found.where("aircraftid != 'XY-1'").isEmpty()
