@@ -4,6 +4,7 @@ import math
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from aeromaint.llm import mixing, private_data, quality_ranking, quality_rules, toxicity
@@ -105,6 +106,22 @@ def test_ranking_separates_held_out_documents(spark, documents):
     assert quality_ranking.score_quality(docs, nothing).where("predicted = 0").count() == 0
 
 
+def test_ranking_is_fitted_to_every_pair(spark):
+    random = np.random.default_rng(12)
+    labels = (random.random(600) < 0.7).astype(float)
+    features = random.random((600, len(quality_ranking.FEATURES))) + 0.3 * labels[:, None]
+    rows = spark.createDataFrame([(row,) for row in np.c_[labels, features].tolist()], "row array<double>")
+    ranking = quality_ranking.fit_ranking(rows, penalty=1e-3)
+    x, weights = features / ranking.spread, np.array(ranking.weights)
+    difference = (x[labels == 1][:, None] - x[labels == 0]).reshape(-1, x.shape[1])
+    lost = 1 / (1 + np.exp(difference @ weights))
+    # The loss over all pairs is at its least, so its slope is zero; that of 50,000 random pairs is not.
+    assert np.abs(1e-3 * weights - difference.T @ lost / len(difference)).max() < 2e-4
+    scores = ranking.scores(features)
+    wrong = [((scores >= cut) != labels).sum() for cut in [*scores, 2]]
+    assert ((scores >= quality_ranking.ACCEPTED) != labels).sum() <= min(wrong) + 1
+
+
 def test_toxic_sentences_are_found(spark, documents):
     random.seed(10)
     labels = [int(i % 5 == 0) for i in range(400)]
