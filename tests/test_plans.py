@@ -87,3 +87,8 @@ def test_tables_stored_by_key_join_without_a_shuffle(spark, data_root):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("SortMergeJoin") == 2 and "Exchange" not in plan
+
+
+def test_file_catalog_moves_lines_once_and_holds_no_table_of_them(spark, data_root):
+    plan = _plan(SN.sensor_file_catalog(T.sensor_lines(spark, f"{data_root}/sf0.001")))
+    assert plan.count("Exchange") == 1 and "HashAggregate" not in plan
